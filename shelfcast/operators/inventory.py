@@ -106,12 +106,13 @@ def effective_settings(settings: DataFrame, products: DataFrame, key: str = "sku
 
 def default_settings_for(df: DataFrame) -> DataFrame:
     """Fill parameters for series without a settings row with the planner defaults."""
-    return df.fillna({
+    defaults = {
         "lead_time_days": P.DEFAULT_LEAD_TIME_DAYS,
         "service_level": P.DEFAULT_SERVICE_LEVEL,
         "ordering_cost": P.DEFAULT_ORDERING_COST,
         "holding_cost": P.DEFAULT_HOLDING_COST,
-    })
+    }
+    return df.fillna({k: v for k, v in defaults.items() if k in df.columns})
 
 
 def current_stock_table(counts: DataFrame) -> DataFrame:

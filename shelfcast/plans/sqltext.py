@@ -46,3 +46,59 @@ daily AS (
     SELECT sku, date, CAST(sum(units_sold) AS BIGINT) AS units, count(*) AS lines
     FROM demand_rows GROUP BY sku, date
 )"""
+
+# Effective replenishment settings per catalog sku: the latest setting, each field checked
+# against its range and replaced by the default when missing or out of range.
+EFFECTIVE_SETTINGS = r"""
+governing AS (
+    SELECT * FROM replenishment_settings
+    QUALIFY row_number() OVER (PARTITION BY sku ORDER BY updated_at DESC, setting_id DESC) = 1
+),
+effective AS (
+    SELECT p.sku, g.setting_id,
+           CAST(CASE WHEN g.lead_time_days BETWEEN 1 AND 90 THEN g.lead_time_days ELSE 14 END
+                AS INTEGER) AS lead_time_days,
+           CASE WHEN g.service_level BETWEEN 0.80 AND 0.99 THEN g.service_level ELSE 0.95 END
+               AS service_level,
+           CASE WHEN g.ordering_cost >= 1 THEN g.ordering_cost ELSE 100.0 END AS ordering_cost,
+           CASE WHEN g.holding_cost >= 0.1 THEN g.holding_cost ELSE 5.0 END AS holding_cost,
+           CAST((CASE WHEN g.lead_time_days BETWEEN 1 AND 90 THEN 0 ELSE 1 END)
+              + (CASE WHEN g.service_level BETWEEN 0.80 AND 0.99 THEN 0 ELSE 1 END)
+              + (CASE WHEN g.ordering_cost >= 1 THEN 0 ELSE 1 END)
+              + (CASE WHEN g.holding_cost >= 0.1 THEN 0 ELSE 1 END) AS INTEGER) AS defaulted
+    FROM product_catalog p LEFT JOIN governing g ON p.sku = g.sku
+)"""
+
+# Latest accepted stock count per (store_code, sku).
+CURRENT_STOCK = r"""
+current_stock AS (
+    SELECT store_code, sku, on_hand, counted_at, count_id FROM stock_counts
+    WHERE on_hand IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY store_code, sku
+                               ORDER BY counted_at DESC, count_id DESC) = 1
+),
+sku_stock AS (
+    SELECT sku, CAST(sum(greatest(on_hand, 0)) AS BIGINT) AS current_stock
+    FROM current_stock GROUP BY sku
+)"""
+
+
+def z_of(x: str) -> str:
+    """Step-table safety factor of a service level expression."""
+    return (f"CAST(CASE WHEN {x} IS NULL THEN NULL WHEN {x} >= 0.99 THEN 2.33 WHEN {x} >= 0.98 "
+            f"THEN 2.05 WHEN {x} >= 0.95 THEN 1.65 WHEN {x} >= 0.90 THEN 1.28 ELSE 1.0 END "
+            f"AS DOUBLE)")
+
+
+def status_of(stock: str, ss: str, rp: str) -> str:
+    return (f"CASE WHEN {stock} IS NULL THEN NULL WHEN {stock} < {ss} THEN 'critical' "
+            f"WHEN {stock} < {rp} THEN 'replenish' WHEN {stock} > 2 * {rp} THEN 'overstock' "
+            f"ELSE 'optimal' END")
+
+
+def stats_of(source: str, value: str, by: str) -> str:
+    """Mean, guarded sample sd and annual demand of ``value`` per ``by``."""
+    return (f"SELECT {by}, count(*) AS n_obs, avg({value}) AS mean, "
+            f"CASE WHEN stddev_samp({value}) IS NULL OR stddev_samp({value}) = 0 THEN 1.0 "
+            f"ELSE stddev_samp({value}) END AS sd, greatest(365 * avg({value}), 1) AS annual "
+            f"FROM {source} GROUP BY {by}")
