@@ -3,10 +3,11 @@ frame the tree forecasters learn from, its feature vectors, and the train/test s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_columns
+from shelfcast.operators.forecasting import with_split
 from shelfcast.operators.sequences import LAGS, WINDOWS, sequence_features
 from shelfcast.plans import sqltext
 from shelfcast.plans.demand import daily_demand, demand_rows
@@ -134,17 +135,6 @@ FEATURE_MATRIX_SQL = "WITH " + DAILY_FEATURE_FRAME_SQL[len("WITH "):].replace(
 
 # --------------------------------------------------------------------------- time split
 
-def with_split(daily: DataFrame, by=("sku",), test_size: float = 0.2) -> DataFrame:
-    """Flag the later part of each series as test: the first ``int(n * (1 - test_size))``
-    rows in date order (double arithmetic, truncated) train, the rest test."""
-    if not 0.0 < test_size < 1.0:
-        raise ValueError("test_size must lie strictly between 0 and 1")
-    w = Window.partitionBy(*by).orderBy("date")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*by))
-    n_train = F.floor(n.cast("double") * F.lit(1.0 - test_size))
-    return daily.withColumn("is_test", F.row_number().over(w) > n_train)
-
-
 def time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's daily demand split into an earlier training and a later test part."""
     return with_split(daily_demand(spark, tables_dir)).select("sku", "date", "units", "is_test")

@@ -90,3 +90,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema (column pruning and filters reach Parquet)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern matching the table whether it is stored as one Parquet file or as a
+    folder of files; a file stream source needs a folder or a pattern, not a file path."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"

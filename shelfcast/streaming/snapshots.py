@@ -1,0 +1,101 @@
+"""Exactly-once keyed tables maintained from a stream's micro-batches.
+
+Structured Streaming replays a micro-batch after a failure with the same batch id. Each
+batch therefore writes its new table version into a folder of its own (a fresh attempt
+folder, never overwritten) and then a small commit record naming that folder. A batch whose
+commit record exists is skipped, and readers only follow commit records, so a replay never
+applies a batch twice and a half-written attempt is never read. Nothing is deleted.
+
+Every version is a complete table, so each batch rewrites the table: fine for the current
+stock and curated-line tables at moderate size; with a table format that supports MERGE,
+the same batch functions would write a merge instead."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMIT_SCHEMA = "batch_id long, path string"
+
+
+class SnapshotTable:
+    """A table at ``root`` whose versions are committed per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
+        except AnalysisException:
+            return []
+        return sorted((r["batch_id"], r["path"]) for r in rows if r["path"])
+
+    def committed(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _ in self._commits())
+
+    def version_before(self, batch_id: int) -> DataFrame:
+        """The table as of the last batch committed before ``batch_id`` (empty if none)."""
+        earlier = [p for b, p in self._commits() if b < batch_id]
+        if not earlier:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(earlier[-1])
+
+    def current(self) -> DataFrame:
+        """The latest committed version."""
+        return self.version_before(1 << 62)
+
+    def commit(self, batch_id: int, table: DataFrame) -> None:
+        path = f"{self.root}/versions/{batch_id:012d}-{uuid.uuid4().hex}"
+        table.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_commits/{batch_id:012d}-{uuid.uuid4().hex}")
+
+
+class BatchLog:
+    """Per-batch side outputs (quarantined records, late-record counts), each written once
+    per batch id and read back as one table."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.table = SnapshotTable(spark, root, schema)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        if not self.table.committed(batch_id):
+            self.table.commit(batch_id, rows)
+
+    def read(self) -> DataFrame:
+        paths = [p for _, p in _latest_per_batch(self.table._commits())]
+        if not paths:
+            return self.table.spark.createDataFrame([], self.table.schema)
+        return self.table.spark.read.schema(self.table.schema).parquet(*paths)
+
+
+def _latest_per_batch(commits: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    seen: dict[int, str] = {}
+    for b, p in commits:
+        seen.setdefault(b, p)
+    return sorted(seen.items())
+
+
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool = True):
+    """Run ``handler`` over every micro-batch until the source has no more data, with
+    progress in ``checkpoint`` so that a restart resumes after the last finished batch."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    query.awaitTermination()
+    return query
+
+
+def empty_like(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def no_rows(df: DataFrame) -> DataFrame:
+    return df.where(F.lit(False))
