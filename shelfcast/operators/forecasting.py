@@ -9,12 +9,14 @@ their errors are not comparable across the two families."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor,
+                                   RandomForestRegressionModel, RandomForestRegressor)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,17 +110,51 @@ def additive_backtest(split: DataFrame, by: Sequence[str] = ("sku",)) -> DataFra
 
 # --------------------------------------------------------------------------- pooled trees
 
-FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDepth=10)
+FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDepth=10,
+                     cacheNodeIds=True)
 BOOSTING_PARAMS = dict(maxIter=500, stepSize=0.03, maxDepth=6, subsamplingRate=0.9,
-                       featureSubsetStrategy="0.9", seed=42, lossType="squared")
+                       featureSubsetStrategy="0.9", seed=42, lossType="squared",
+                       cacheNodeIds=True, checkpointInterval=-1)
+
+
+def training_fingerprint(train: DataFrame) -> str:
+    """Order-independent fingerprint of the exact training rows: count, XOR and modular sum
+    of row hashes, from one aggregate."""
+    h = F.xxhash64(*train.columns)
+    r = train.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"),
+                  F.sum(F.pmod(h, F.lit(2147483647))).alias("s")).first()
+    return f"{r['n']}-{r['x'] & 0xFFFFFFFFFFFFFFFF:016x}-{r['s']}"
+
+
+def fit_or_reuse(estimator, train: DataFrame, model_class, cache_dir: str | None):
+    """Fit ``estimator`` on ``train``, or load the model an earlier run fitted on exactly
+    the same rows with the same parameters (saved under ``cache_dir``). Training is
+    seeded, so reuse returns the model a refit would produce."""
+    if not cache_dir:
+        return estimator.fit(train)
+    params = sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items())
+    digest = hashlib.sha1(repr(params).encode()).hexdigest()[:12]
+    key = f"{type(estimator).__name__}-{digest}-{training_fingerprint(train)}"
+    path = f"{cache_dir.rstrip('/')}/{key}"
+    try:
+        return model_class.load(path)
+    except Exception:  # no saved model for these rows and parameters yet
+        pass
+    model = estimator.fit(train)
+    try:
+        model.save(path)
+    except Exception:  # another run saved the same model first; keep ours
+        pass
+    return model
 
 
 def tree_backtest(vectors: DataFrame, features: Sequence[str], kind: str,
-                  by: Sequence[str] = ("sku",), **overrides):
+                  by: Sequence[str] = ("sku",), cache_dir: str | None = None, **overrides):
     """Train one pooled ensemble on the training rows and score the test rows.
 
     ``vectors`` holds ``label``, the ``features`` array, ``is_test``, the keys, ``date``
-    and ``units``. Returns (predictions, importances, model)."""
+    and ``units``. With ``cache_dir``, a model fitted earlier on the same training rows and
+    parameters is reused. Returns (predictions, importances, model)."""
     if not features:
         raise ValueError("no feature column remains to train on")
     by = list(by)
@@ -128,12 +164,14 @@ def tree_backtest(vectors: DataFrame, features: Sequence[str], kind: str,
         if kind == "random_forest":
             est = RandomForestRegressor(featuresCol="fv", labelCol="label",
                                         **{**FOREST_PARAMS, **overrides})
+            model_class = RandomForestRegressionModel
         elif kind == "boosted_trees":
             est = GBTRegressor(featuresCol="fv", labelCol="label",
                                **{**BOOSTING_PARAMS, **overrides})
+            model_class = GBTRegressionModel
         else:
             raise ValueError(f"not a tree model: {kind!r}")
-        model = est.fit(train)
+        model = fit_or_reuse(est, train, model_class, cache_dir)
     finally:
         train.unpersist()
     scored = model.transform(data.where(F.col("is_test")))

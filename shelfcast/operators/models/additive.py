@@ -16,7 +16,7 @@ N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
-CHANGEPOINT_PENALTY = 10.0
+CHANGEPOINT_PENALTY = 0.001
 SEASONAL_PENALTY = 0.01
 Z80 = 1.2815515655446004
 
@@ -30,10 +30,15 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 def _design(days: np.ndarray, t0: float, span: float, cps: np.ndarray):
     s = (days - t0) / span
     hinge = np.maximum(0.0, s[:, None] - cps[None, :]) if len(cps) else np.empty((len(s), 0))
-    seas = np.column_stack([_fourier(days, 7.0, WEEKLY_ORDER), _fourier(days, 365.25, YEARLY_ORDER)])
-    X = np.column_stack([np.ones_like(s), s, hinge, seas])
+    weekly = _fourier(days, 7.0, WEEKLY_ORDER)
+    yearly = _fourier(days, 365.25, YEARLY_ORDER)
+    X = np.column_stack([np.ones_like(s), s, hinge, weekly, yearly])
+    # Yearly terms are barely identified by less than two years of history: shrink them
+    # harder the shorter the history, so a few months cannot fake a yearly wave.
+    yearly_penalty = SEASONAL_PENALTY * max(1.0, 730.0 / span) ** 4
     penalty = np.r_[0.0, 0.0, np.full(hinge.shape[1], CHANGEPOINT_PENALTY),
-                    np.full(seas.shape[1], SEASONAL_PENALTY)]
+                    np.full(weekly.shape[1], SEASONAL_PENALTY),
+                    np.full(yearly.shape[1], yearly_penalty)]
     return X, penalty
 
 

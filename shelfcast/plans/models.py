@@ -14,13 +14,19 @@ from shelfcast.operators import evaluation as ev
 from shelfcast.operators import forecasting as fc
 from shelfcast.plans.demand import daily_demand_of, demand_rows, eligible_series_of
 from shelfcast.plans.features import DAILY_FEATURES, daily_feature_frame_of, feature_vectors
-from shelfcast.session import job_dir
+from shelfcast.session import job_dir, shared_dir
 from shelfcast.sources.files import write_csv, write_table
 
 TEST_SIZE = 0.2
 HORIZON = 30
 
 
+def model_dir(spark: SparkSession) -> str:
+    """Trained tree models, keyed by their exact training rows and parameters, live in the
+    shared folder so later jobs (importances, comparison, insights) reuse them."""
+    return f"{shared_dir(spark).rstrip('/')}/models"
+
+
 def eligible_daily(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(daily series of all products, eligible products)."""
     rows = demand_rows(spark, tables_dir)
@@ -56,7 +62,7 @@ def backtest(spark: SparkSession, tables_dir: str, model: str, test_size: float
     if model == "additive":
         return fc.additive_backtest(eligible_split(spark, tables_dir, test_size))
     preds, _, _ = fc.tree_backtest(eligible_vectors(spark, tables_dir, test_size),
-                                   DAILY_FEATURES, model)
+                                   DAILY_FEATURES, model, cache_dir=model_dir(spark))
     return preds
 
 
@@ -87,7 +93,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised impurity importances of the pooled forest and boosted ensemble, ranked."""
     vectors = eligible_vectors(spark, tables_dir).persist()
     try:
-        parts = [fc.tree_backtest(vectors, DAILY_FEATURES, kind)[1]
+        parts = [fc.tree_backtest(vectors, DAILY_FEATURES, kind, cache_dir=model_dir(spark))[1]
                  for kind in ("random_forest", "boosted_trees")]
         imp = parts[0].unionByName(parts[1])
         return fc.rank_importances(imp).select("model", "feature", "importance", "rank")
@@ -153,7 +159,7 @@ def forecast_total_demand(spark: SparkSession, tables_dir: str, model: str = "ar
     else:
         frame = fc.with_split(daily_feature_frame_of(total, by=()), [], test_size)
         preds, _, _ = fc.tree_backtest(feature_vectors(frame, DAILY_FEATURES),
-                                       DAILY_FEATURES, model, by=[])
+                                       DAILY_FEATURES, model, by=[], cache_dir=model_dir(spark))
     table = write_table(preds.select("date", "units", "forecast"), f"{out}/test_rows")
     written = spark.read.parquet(table)
     write_table(ev.forecast_metrics(written, []), f"{out}/metrics")
@@ -176,7 +182,7 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = fc.with_split(long_enough, ["sku"], TEST_SIZE)
     try:
         preds, _, _ = fc.tree_backtest(feature_vectors(split, DAILY_FEATURES), DAILY_FEATURES,
-                                       "random_forest")
+                                       "random_forest", cache_dir=model_dir(spark))
         used = "random_forest"
     except Exception:  # the forest could not be trained: fall back to per-product ARIMA
         preds = fc.arima_backtest(split.select("sku", "date", "units", "is_test"))
