@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.evaluation import clamp_at_zero
+from shelfcast.session import shared_dir
 from shelfcast.workers import ship_package
 
 MODELS = ("arima", "additive", "random_forest", "boosted_trees")
@@ -114,7 +115,7 @@ FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDept
                      cacheNodeIds=True)
 BOOSTING_PARAMS = dict(maxIter=500, stepSize=0.03, maxDepth=6, subsamplingRate=0.9,
                        featureSubsetStrategy="0.9", seed=42, lossType="squared",
-                       cacheNodeIds=True, checkpointInterval=-1)
+                       cacheNodeIds=True, checkpointInterval=10)
 
 
 def training_fingerprint(train: DataFrame) -> str:
@@ -158,6 +159,7 @@ def tree_backtest(vectors: DataFrame, features: Sequence[str], kind: str,
     if not features:
         raise ValueError("no feature column remains to train on")
     by = list(by)
+    shared_dir(vectors.sparkSession)  # boosting checkpoints its lineage there
     data = vectors.withColumn("fv", array_to_vector("features"))
     train = data.where(~F.col("is_test")).select("fv", "label").persist()
     try:

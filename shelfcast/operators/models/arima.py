@@ -17,14 +17,25 @@ MIN_OBS = 12
 
 
 def _residuals(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Conditional residuals ``e_t = x_t - sum(phi_i x_{t-i}) - sum(theta_j e_{t-j})`` with
+    pre-sample residuals zero. The autoregressive part is a vector expression and the moving
+    average recursion is applied as a convolution with its impulse response, so the cost is
+    one short recursion for the response plus C-speed array work."""
     p, q = len(phi), len(theta)
     start = max(p, q)
-    e = np.zeros(len(x))
-    for t in range(start, len(x)):
-        ar = sum(phi[i] * x[t - 1 - i] for i in range(p))
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q))
-        e[t] = x[t] - ar - ma
-    return e
+    n = len(x)
+    w = np.zeros(n)
+    w[start:] = x[start:] - sum(phi[i] * x[start - 1 - i:n - 1 - i] for i in range(p))
+    h = np.zeros(n)
+    h[0] = 1.0
+    for k in range(1, n):
+        acc = 0.0
+        for j in range(min(q, k)):
+            acc -= theta[j] * h[k - 1 - j]
+        h[k] = acc
+        if k > 8 and abs(acc) < 1e-14 and abs(h[k - 1]) < 1e-14:
+            break
+    return np.convolve(w, h)[:n]
 
 
 def _stable(coef: np.ndarray, sign: float) -> np.ndarray:
