@@ -148,3 +148,32 @@ def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONTHLY_SEASONALITY_SQL = "WITH " + sqltext.DEMAND_ROWS + """
 SELECT sku, CAST(month(date) AS INTEGER) AS month, avg(units_sold) AS mean_units, count(*) AS n_rows
 FROM demand_rows GROUP BY ALL"""
+
+
+def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean units per sales line on and off promotion per category label, and their ratio
+    (null when either side has no lines). Lines with unknown promotion flag are left out."""
+    from shelfcast.functions.text import norm_category
+
+    rows = demand_rows(spark, tables_dir).where(F.col("on_promo").isNotNull()).withColumn(
+        "category", norm_category("category", "Unknown"))
+    v = F.col("units_sold").cast("double")
+    out = rows.groupBy("category").agg(
+        F.count_if(F.col("on_promo")).alias("promo_lines"),
+        F.avg(F.when(F.col("on_promo"), v)).alias("promo_mean_units"),
+        F.count_if(~F.col("on_promo")).alias("regular_lines"),
+        F.avg(F.when(~F.col("on_promo"), v)).alias("regular_mean_units"))
+    return out.withColumn("uplift", F.try_divide(F.col("promo_mean_units"),
+                                                 F.col("regular_mean_units")))
+
+
+PROMO_UPLIFT_SQL = "WITH " + sqltext.DEMAND_ROWS + f"""
+SELECT {sqltext.category_label('category')} AS category,
+       count(*) FILTER (WHERE on_promo) AS promo_lines,
+       avg(units_sold) FILTER (WHERE on_promo) AS promo_mean_units,
+       count(*) FILTER (WHERE NOT on_promo) AS regular_lines,
+       avg(units_sold) FILTER (WHERE NOT on_promo) AS regular_mean_units,
+       CASE WHEN avg(units_sold) FILTER (WHERE NOT on_promo) <> 0
+            THEN avg(units_sold) FILTER (WHERE on_promo)
+                 / avg(units_sold) FILTER (WHERE NOT on_promo) END AS uplift
+FROM demand_rows WHERE on_promo IS NOT NULL GROUP BY 1"""

@@ -324,3 +324,27 @@ def upsert_current_stock(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 UPSERT_CURRENT_STOCK_SQL = "WITH " + sqltext.CURRENT_STOCK + """
 SELECT store_code, sku, on_hand, counted_at, count_id FROM current_stock"""
+
+
+def reorder_due_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replenishment due per sales area: the (store, product) pairs whose counted stock is
+    below the reorder point (status critical or replenish), how many are critical, and the
+    total order quantity (one economic order quantity per pair). Pairs of stores missing
+    from the directory fall under area ``Unknown``."""
+    pol = inventory_policy_store_sku(spark, tables_dir).where(
+        F.col("status").isin("critical", "replenish"))
+    stores = read_table(spark, tables_dir, "store_directory").select("store_code", "area")
+    return pol.join(stores, "store_code", "left").withColumn(
+        "area", F.coalesce("area", F.lit("Unknown"))).groupBy("area").agg(
+        F.count(F.lit(1)).alias("pairs_due"),
+        F.count_if(F.col("status") == "critical").alias("critical_pairs"),
+        F.sum("eoq").alias("order_units"))
+
+
+REORDER_DUE_BY_AREA_SQL = "WITH pol AS (" + INVENTORY_POLICY_STORE_SKU_SQL + """)
+SELECT coalesce(s.area, 'Unknown') AS area, count(*) AS pairs_due,
+       count(*) FILTER (WHERE p.status = 'critical') AS critical_pairs,
+       sum(p.eoq) AS order_units
+FROM pol p LEFT JOIN store_directory s ON p.store_code = s.store_code
+WHERE p.status IN ('critical', 'replenish')
+GROUP BY 1"""
