@@ -32,16 +32,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder. When the session names none (a local run or a
-    test), a private folder is created and registered as the checkpoint folder."""
+    """The cluster's shared folder: the root named by ``spark.checkpoint.dir`` (also
+    registered as the RDD checkpoint folder). When the session names none (a local run or
+    a test), the context's checkpoint folder is used, or a private one is created."""
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-checkpoints-"))
     return sc.getCheckpointDir()
 
