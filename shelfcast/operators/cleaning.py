@@ -168,10 +168,13 @@ def impute_median(df: DataFrame, columns: Sequence[str], approx_accuracy: int |
                   ) -> DataFrame:
     """Nulls take the column median (mean of the two middle values for an even count);
     every listed column becomes double. An all-null column stays null."""
-    q = _quantiles(df, columns, [0.5], approx_accuracy)
-    return df.withColumns({
+    # Bind the statistics subquery once as a column: every later reference is then a plain
+    # attribute, so the subquery is planned and run once.
+    out = df.withColumn("_median", _quantiles(df, columns, [0.5], approx_accuracy))
+    q = F.col("_median")
+    return out.withColumns({
         c: F.coalesce(F.col(c).cast("double"), q.getField(c)[0]) for c in columns
-    })
+    }).drop("_median")
 
 
 def impute_unknown(df: DataFrame, columns: Sequence[str], word: str = "Unknown") -> DataFrame:
@@ -189,7 +192,8 @@ def clip_outliers_iqr(df: DataFrame, columns: Sequence[str], approx_accuracy: in
     """Clip each listed column to ``[q1 - 1.5 IQR, q3 + 1.5 IQR]`` (as double); a column
     whose IQR is 0 is left unchanged; nulls stay null; no row is dropped. With
     ``flag_prefix``, add a boolean column per listed column telling whether it changed."""
-    q = _quantiles(df, columns, [0.25, 0.75], approx_accuracy)
+    df = df.withColumn("_quartiles", _quantiles(df, columns, [0.25, 0.75], approx_accuracy))
+    q = F.col("_quartiles")
     exprs, flags = {}, {}
     for c in columns:
         v = F.col(c).cast("double")
@@ -200,7 +204,8 @@ def clip_outliers_iqr(df: DataFrame, columns: Sequence[str], approx_accuracy: in
         exprs[c] = clipped
         if flag_prefix:
             flags[f"{flag_prefix}{c}"] = F.coalesce(active & ((v < lo) | (v > hi)), F.lit(False))
-    return df.withColumns(flags).withColumns(exprs) if flags else df.withColumns(exprs)
+    out = df.withColumns(flags).withColumns(exprs) if flags else df.withColumns(exprs)
+    return out.drop("_quartiles")
 
 
 def standardize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

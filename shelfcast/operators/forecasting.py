@@ -115,7 +115,7 @@ FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDept
                      cacheNodeIds=True)
 BOOSTING_PARAMS = dict(maxIter=500, stepSize=0.03, maxDepth=6, subsamplingRate=0.9,
                        featureSubsetStrategy="0.9", seed=42, lossType="squared",
-                       cacheNodeIds=True, checkpointInterval=10)
+                       cacheNodeIds=False, checkpointInterval=10)
 
 
 def training_fingerprint(train: DataFrame) -> str:

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.calendar import calendar_columns, utc_date
-from shelfcast.functions.text import MISSING_TOKENS
+from shelfcast.functions.calendar import calendar_columns, parse_utc_timestamp, utc_date
+from shelfcast.functions.text import MISSING_TOKENS, decimal_or_null
 from shelfcast.operators import cleaning as C
 from shelfcast.operators.sequences import LAGS, WINDOWS, sequence_features
 from shelfcast.plans import sqltext
-from shelfcast.session import job_dir
+from shelfcast.session import job_dir, shared_dir
 from shelfcast.sources.files import write_csv, write_table
 from shelfcast.sources.tables import read_table
 
@@ -138,45 +138,66 @@ class Cleaned:
 def clean_sales(raw: DataFrame, time_formats=TIME_FORMATS, **roles) -> Cleaned:
     """Run every cleaning step on a raw sales table and count what each step changed.
 
-    Fails before reading any row when no time or target column is found. The deduplicated,
-    time-parsed rows are kept (memory, spilling to disk) because three statistics passes
-    (promotion, medians, quartiles) and the report read them."""
+    Fails before reading any row when no time or target column is found. One shuffle
+    removes repeated rows and keeps each distinct row's number of copies; one aggregate
+    over the distinct rows then gives every count the report needs and the numeric
+    promotion decision (the schema of the result depends on it). The standardised rows are
+    checkpointed before the median and quartile passes that follow."""
     spark = raw.sparkSession
     df = C.normalize_columns(raw)
     found = C.detect_roles(df.columns, **roles)
-    n_cols = len(df.columns)
+    columns = list(df.columns)
 
     tokens_nulled = C.null_tokens(df)
-    deduped = C.drop_duplicate_rows(tokens_nulled).persist(StorageLevel.MEMORY_AND_DISK)
-    timed = C.parse_time(deduped, found.time, time_formats).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = tokens_nulled.agg(F.count(F.lit(1)).alias("raw")).first()
-    n_raw, n_dedup, n_timed = counts["raw"], deduped.count(), timed.count()
-
+    distinct = tokens_nulled.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")) \
+        .withColumn("_time", parse_utc_timestamp(F.col(found.time), time_formats)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    ok = F.col("_time").isNotNull()
     exempt = {found.time, found.product, found.category}
-    text_cols = [f.name for f in timed.schema.fields
-                 if isinstance(f.dataType, T.StringType) and f.name not in exempt]
-    candidates = text_cols
-    promoted_df, decision = C.promote_numeric(timed, candidates)
-    promoted = [r["column_name"] for r in decision.collect() if r["promoted"]]
-
+    candidates = [f.name for f in df.schema.fields
+                  if isinstance(f.dataType, T.StringType) and f.name not in exempt]
+    others = [c for c in columns if c != found.time]
+    aggs = [F.sum("_copies").alias("_raw"), F.count(F.lit(1)).alias("_distinct"),
+            F.count_if(ok).alias("_timed")]
+    for i, c in enumerate(candidates):
+        parses = C.is_decimal_literal(c)
+        aggs.append(F.count_if(ok & parses).alias(f"_p{i}"))
+        aggs.append(F.count_if(ok & F.col(c).isNotNull() & ~parses).alias(f"_x{i}"))
+    for i, c in enumerate(others):
+        aggs.append(F.count_if(ok & F.col(c).isNull()).alias(f"_n{i}"))
+    st = distinct.agg(*aggs).first()
+    n_raw, n_dedup, n_timed = st["_raw"] or 0, st["_distinct"], st["_timed"]
+
+    decided = []
+    for i, c in enumerate(candidates):
+        parsed, nulled = st[f"_p{i}"], st[f"_x{i}"]
+        ratio = parsed / n_timed if n_timed else None
+        decided.append((c, n_timed, parsed, ratio, bool(ratio is not None and ratio > 0.9),
+                        nulled))
+    decision = spark.createDataFrame(
+        decided, "column_name string, n_rows bigint, parsed bigint, ratio double, "
+                 "promoted boolean, nulled bigint")
+    promoted = [d[0] for d in decided if d[4]]
+
+    timed = distinct.where(ok).withColumn(found.time, F.col("_time")).select(*columns)
+    promoted_df = timed.withColumns({c: decimal_or_null(c) for c in promoted})
     keep_text = [f.name for f in promoted_df.schema.fields
                  if isinstance(f.dataType, T.StringType) and f.name != found.time]
     numeric = C.numeric_columns(promoted_df, exclude=[c for c in exempt if c])
-    standardized = C.standardize_columns(promoted_df, keep_text)
-
-    null_counts = standardized.agg(*[
-        F.count_if(F.col(c).isNull()).alias(c) for c in standardized.columns
-        if c != found.time]).first().asDict()
+    # Cut the lineage here (a reliable checkpoint in the shared folder): the median and
+    # quartile subqueries below would otherwise each re-plan every step above them.
+    shared_dir(spark)
+    standardized = C.standardize_columns(promoted_df, keep_text).checkpoint(eager=True)
+    distinct.unpersist()
     imputed = C.impute_unknown(C.impute_median(standardized, numeric), keep_text)
     clipped = C.clip_outliers_iqr(imputed, numeric, flag_prefix="_clipped_")
-    ordered = [c for c in df.columns]
 
+    nulled_by = {d[0]: d[5] for d in decided if d[4]}
     report_rows = [(1, "duplicate_rows", None, n_raw - n_dedup),
                    (2, "invalid_time", found.time, n_dedup - n_timed)]
-    report_rows += [(3, "promoted", r["column_name"], r["nulled"])
-                    for r in decision.collect() if r["promoted"]]
-    report_rows += [(4, "imputed", c, int(null_counts.get(c, 0)))
-                    for c in ordered if c != found.time]
+    report_rows += [(3, "promoted", c, nulled_by[c]) for c in promoted]
+    report_rows += [(4, "imputed", c, st[f"_n{i}"] + nulled_by.get(c, 0))
+                    for i, c in enumerate(others)]
     report = spark.createDataFrame(
         report_rows, "step_no int, step string, column_name string, affected bigint")
     if numeric:
@@ -186,9 +207,7 @@ def clean_sales(raw: DataFrame, time_formats=TIME_FORMATS, **roles) -> Cleaned:
                      F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("affected"))
             for c in numeric])).alias("r")).select("r.*")
         report = report.unionByName(clip_rows)
-    table = clipped.select(*ordered)
-    del promoted
-    return Cleaned(table, report, decision, found, n_raw, n_cols)
+    return Cleaned(clipped.select(*columns), report, decision, found, n_raw, len(columns))
 
 
 def clean_sales_upload_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
