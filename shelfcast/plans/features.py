@@ -11,6 +11,7 @@ from shelfcast.operators.forecasting import with_split
 from shelfcast.operators.sequences import LAGS, WINDOWS, sequence_features
 from shelfcast.plans import sqltext
 from shelfcast.plans.demand import daily_demand, demand_rows
+from shelfcast.session import shared_dir
 
 # Rows per block when a product's sales lines are numbered for row-offset features: bounds
 # the rows one window task holds, however hot the product.
@@ -21,7 +22,12 @@ LINE_ORDER = ("sold_at", "line_id")
 
 def line_features(spark: SparkSession, tables_dir: str, fill: bool,
                   block_rows: int = LINE_BLOCK_ROWS) -> DataFrame:
-    rows = demand_rows(spark, tables_dir).select("line_id", "sku", "sold_at", "units_sold")
+    # The blocked plan reads its input four times (bucket counts, blocks, first values,
+    # rows); a reliable checkpoint computes the current versions of the feed once instead of
+    # re-shuffling the raw feed for every read.
+    shared_dir(spark)
+    rows = demand_rows(spark, tables_dir).select(
+        "line_id", "sku", "sold_at", "units_sold").checkpoint(eager=True)
     return sequence_features(rows, ["sku"], LINE_ORDER, "units_sold", fill=fill,
                              block_rows=block_rows)
 

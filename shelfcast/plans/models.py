@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import evaluation as ev
 from shelfcast.operators import forecasting as fc
-from shelfcast.plans.demand import daily_demand_of, demand_rows, eligible_series_of
+from shelfcast.plans.demand import daily_demand_of, demand_rows
 from shelfcast.plans.features import DAILY_FEATURES, daily_feature_frame_of, feature_vectors
 from shelfcast.session import job_dir, shared_dir
 from shelfcast.sources.files import write_csv, write_table
@@ -27,26 +27,28 @@ def model_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/models"
 
 
-def eligible_daily(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(daily series of all products, eligible products)."""
-    rows = demand_rows(spark, tables_dir)
-    return daily_demand_of(rows), eligible_series_of(rows).select("sku")
+def eligible_daily(spark: SparkSession, tables_dir: str, min_rows: int = 60) -> DataFrame:
+    """Daily series of the products with at least ``min_rows`` sales lines. The line count
+    is a window sum over each product's daily rows (bounded by the calendar), partitioned
+    like the split and feature windows that follow, so the feed is read once and no join
+    is needed."""
+    daily = daily_demand_of(demand_rows(spark, tables_dir))
+    n_rows = F.sum("lines").over(Window.partitionBy("sku"))
+    return daily.withColumn("_n_rows", n_rows).where(F.col("_n_rows") >= min_rows).drop(
+        "_n_rows")
 
 
 def eligible_split(spark: SparkSession, tables_dir: str, test_size: float = TEST_SIZE
                    ) -> DataFrame:
-    daily, eligible = eligible_daily(spark, tables_dir)
-    kept = daily.join(eligible, "sku", "left_semi")
-    return fc.with_split(kept, ["sku"], test_size)
+    return fc.with_split(eligible_daily(spark, tables_dir), ["sku"], test_size)
 
 
 def eligible_vectors(spark: SparkSession, tables_dir: str, test_size: float = TEST_SIZE
                      ) -> DataFrame:
     """Feature vectors of eligible products with the split flag. Features are computed on
     each full daily series before the split, as the tree models are scored one day ahead
-    with true lags."""
-    daily, eligible = eligible_daily(spark, tables_dir)
-    frame = daily_feature_frame_of(daily).join(eligible, "sku", "left_semi")
+    with true lags (dropping whole other products does not change a product's features)."""
+    frame = daily_feature_frame_of(eligible_daily(spark, tables_dir))
     return feature_vectors(fc.with_split(frame, ["sku"], test_size), DAILY_FEATURES)
 
 
