@@ -16,36 +16,67 @@ import numpy as np
 MIN_OBS = 12
 
 
+def _impulse_response(theta: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` coefficients of 1 / (1 + theta_1 z + ... + theta_q z^q). For q <= 2 they
+    follow from the roots of the characteristic polynomial in closed form."""
+    q = len(theta)
+    k = np.arange(n)
+    if q == 0 or not np.any(theta):
+        h = np.zeros(n)
+        h[0] = 1.0
+        return h
+    if q == 1:
+        return (-theta[0]) ** k
+    if q == 2:
+        disc = complex(theta[0] * theta[0] - 4.0 * theta[1])
+        r1 = (-theta[0] + np.sqrt(disc)) / 2.0
+        r2 = (-theta[0] - np.sqrt(disc)) / 2.0
+        if abs(r1 - r2) < 1e-10:
+            return np.real((k + 1) * r1 ** k)
+        return np.real((r1 ** (k + 1) - r2 ** (k + 1)) / (r1 - r2))
+    h = np.zeros(n)
+    h[0] = 1.0
+    for i in range(1, n):
+        h[i] = -sum(theta[j] * h[i - 1 - j] for j in range(min(q, i)))
+    return h
+
+
 def _residuals(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """Conditional residuals ``e_t = x_t - sum(phi_i x_{t-i}) - sum(theta_j e_{t-j})`` with
-    pre-sample residuals zero. The autoregressive part is a vector expression and the moving
-    average recursion is applied as a convolution with its impulse response, so the cost is
-    one short recursion for the response plus C-speed array work."""
+    pre-sample residuals zero: the autoregressive part as a vector expression, the moving
+    average recursion as a convolution with its impulse response (which decays, as the
+    moving average part is kept invertible, so it is cut where it is negligible)."""
     p, q = len(phi), len(theta)
     start = max(p, q)
     n = len(x)
     w = np.zeros(n)
     w[start:] = x[start:] - sum(phi[i] * x[start - 1 - i:n - 1 - i] for i in range(p))
-    h = np.zeros(n)
-    h[0] = 1.0
-    for k in range(1, n):
-        acc = 0.0
-        for j in range(min(q, k)):
-            acc -= theta[j] * h[k - 1 - j]
-        h[k] = acc
-        if k > 8 and abs(acc) < 1e-14 and abs(h[k - 1]) < 1e-14:
-            break
+    h = _impulse_response(theta, n)
+    big = np.nonzero(np.abs(h) > 1e-14)[0]
+    h = h[: big[-1] + 1] if big.size else h[:1]
     return np.convolve(w, h)[:n]
 
 
+def _is_stable(c: np.ndarray, sign: float) -> bool:
+    """Roots of 1 - sign*sum(c_i z^i) outside the unit circle; the stationarity triangle
+    for two coefficients."""
+    a = sign * c
+    if len(a) == 0 or not np.any(a):
+        return True
+    if len(a) == 1:
+        return abs(a[0]) < 1.0 - 1e-6
+    if len(a) == 2:
+        return a[0] + a[1] < 1.0 - 1e-6 and a[1] - a[0] < 1.0 - 1e-6 and abs(a[1]) < 1.0 - 1e-6
+    roots = np.roots(np.r_[1.0, -a][::-1])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
 def _stable(coef: np.ndarray, sign: float) -> np.ndarray:
     """Shrink lag coefficients until the roots of 1 - sign*sum(c_i z^i) lie outside the
     unit circle (sign +1 for the AR side, -1 for the MA side)."""
-    c = coef.copy()
+    c = np.asarray(coef, dtype=float).copy()
     for _ in range(200):
-        poly = np.r_[1.0, -sign * c][::-1]
-        roots = np.roots(poly) if np.any(c) else np.array([])
-        if roots.size == 0 or np.all(np.abs(roots) > 1.0 + 1e-6):
+        if _is_stable(c, sign):
             return c
         c *= 0.95
     return np.zeros_like(c)
