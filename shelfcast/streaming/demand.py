@@ -43,6 +43,8 @@ def curated_lines_stream(spark: SparkSession, source: str, work_dir: str,
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", LINE_STATE + ", batch_id long")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        state.refresh()
+        quarantine.table.refresh()
         if state.committed(batch_id):
             return
         incoming = curate(batch).select(*CURATED_COLUMNS, "quarantine_reason").persist()
@@ -89,6 +91,8 @@ def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
     late_log = BatchLog(spark, f"{work_dir}/late_records", LATE_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        for table in (lines, daily, late_log.table):
+            table.refresh()
         if daily.committed(batch_id):
             return
         batch = batch.persist()

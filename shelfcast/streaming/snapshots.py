@@ -17,7 +17,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "batch_id long, path string"
 
@@ -27,13 +26,21 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._known: list[tuple[int, str]] | None = None
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def refresh(self) -> None:
+        """Re-read the commit records (once per micro-batch; this process is the only
+        writer of the table while its stream runs)."""
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
         except AnalysisException:
-            return []
-        return sorted((r["batch_id"], r["path"]) for r in rows if r["path"])
+            rows = []
+        self._known = sorted((r["batch_id"], r["path"]) for r in rows if r["path"])
+
+    def _commits(self) -> list[tuple[int, str]]:
+        if self._known is None:
+            self.refresh()
+        return self._known
 
     def committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self._commits())
@@ -55,6 +62,7 @@ class SnapshotTable:
         record = self.spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_commits/{batch_id:012d}-{uuid.uuid4().hex}")
+        self._known = sorted(self._commits() + [(batch_id, path)])
 
 
 class BatchLog:
@@ -91,11 +99,3 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     query = writer.start()
     query.awaitTermination()
     return query
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def no_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

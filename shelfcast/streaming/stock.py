@@ -54,6 +54,8 @@ def current_stock_stream(spark: SparkSession, source: str, work_dir: str,
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        current.refresh()
+        quarantine.table.refresh()
         if current.committed(batch_id):
             return
         _merge_counts(current, quarantine, batch, batch_id)
@@ -82,6 +84,8 @@ def stock_alerts_stream(spark: SparkSession, source: str, policy: DataFrame, wor
     alerts = SnapshotTable(spark, f"{work_dir}/alerts", ALERTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        for table in (current, quarantine.table, alerts):
+            table.refresh()
         if alerts.committed(batch_id):
             return
         batch = batch.persist()
