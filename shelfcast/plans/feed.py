@@ -269,7 +269,8 @@ def ingest_demand_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
     valid = curated.where(F.col("quarantine_reason").isNull()).select(*CURATED_COLUMNS)
     valid = valid.withColumn("sale_month", F.trunc("sale_date", "MM"))
     path = write_table(valid.hint("rebalance", "sale_month").sortWithinPartitions(
-        "sale_date", "line_id"), f"{out}/demand_lines", partition_by=["sale_month"])
+        "sale_date", "line_id"), f"{out}/demand_lines", partition_by=["sale_month"],
+        rebalance=False)
     curated.unpersist()
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
 

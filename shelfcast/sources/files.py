@@ -15,20 +15,29 @@ from pyspark.sql import types as T
 from shelfcast.functions.text import MISSING_TOKENS, null_missing_tokens
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a Parquet table (optionally partitioned) and return its path."""
-    w = df.write.mode("errorifexists")
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                rebalance: bool = True) -> str:
+    """Write ``df`` as a Parquet table (optionally partitioned) and return its path. Pass
+    ``rebalance=False`` when ``df`` is already laid out (e.g. rebalanced and sorted)."""
+    w = (_by_partition(df, partition_by) if rebalance else df).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
 
 
+def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Before a partitioned write, rebalance on the partition columns: each value's rows meet
+    in few tasks (files per value stay few instead of one per task), small values are
+    packed together and a large value is split by AQE into files of the advisory size."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """UTF-8 CSV with a header line and no index column. Values holding commas, quotes, tabs
     or line breaks are quoted; null is an empty field; dates are ``yyyy-MM-dd`` and
     timestamps ISO-8601 with microseconds and offset."""
-    w = (df.write.mode("errorifexists")
+    w = (_by_partition(df, partition_by).write.mode("errorifexists")
          .option("header", True).option("encoding", "UTF-8")
          .option("quoteAll", False).option("escape", '"')
          .option("nullValue", "").option("emptyValue", '""')
