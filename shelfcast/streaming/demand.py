@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import seconds_between
-from shelfcast.operators.merge import merge_latest
 from shelfcast.plans.feed import CURATED_COLUMNS, INGEST_DEMAND_LINES_SQL, curate
 from shelfcast.session import job_dir
 from shelfcast.sources.tables import DEMAND_LINES, table_glob
@@ -34,12 +33,14 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def curated_lines_stream(spark: SparkSession, source: str, work_dir: str,
-                         files_per_batch: int | None = None) -> tuple[SnapshotTable, BatchLog]:
+                         files_per_batch: int | None = None, compact_every: int = 20
+                         ) -> tuple[SnapshotTable, BatchLog]:
     """Maintain the curated line table from the feed at ``source`` until the stream is
     drained. The state keeps every line's current version, valid or not, so that an older
     revision arriving late cannot bring back a line whose newest revision is invalid.
     Returns the state table and the quarantine log."""
-    state = SnapshotTable(spark, f"{work_dir}/lines", LINE_STATE)
+    state = SnapshotTable(spark, f"{work_dir}/lines", LINE_STATE, keys=["line_id"],
+                          order=["revision"], compact_every=compact_every)
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", LINE_STATE + ", batch_id long")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -48,14 +49,15 @@ def curated_lines_stream(spark: SparkSession, source: str, work_dir: str,
         if state.committed(batch_id):
             return
         incoming = curate(batch).select(*CURATED_COLUMNS, "quarantine_reason").persist()
-        merged = merge_latest(state.version_before(batch_id), incoming, ["line_id"],
-                              ["revision"])
+        before = state.rows_for(batch_id, incoming)
+        after = state.resolve(before.unionByName(incoming)).persist()
         # Invalid versions that became current in this batch go to quarantine.
-        newly_invalid = merged.where(F.col("quarantine_reason").isNotNull()).join(
+        newly_invalid = after.where(F.col("quarantine_reason").isNotNull()).join(
             incoming.select("line_id", "revision").distinct(), ["line_id", "revision"],
             "left_semi")
         quarantine.append(batch_id, newly_invalid.withColumn("batch_id", F.lit(batch_id)))
-        state.commit(batch_id, merged)
+        state.commit(batch_id, after)
+        after.unpersist()
         incoming.unpersist()
 
     run_to_end(feed_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
@@ -80,14 +82,17 @@ LATE_COUNTS = "sale_date date, late_records long, batch_id long"
 
 
 def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
-                       files_per_batch: int | None = None):
+                       files_per_batch: int | None = None, compact_every: int = 20):
     """Maintain daily units per (sku, sale_date) from the feed. Records delivered more than
     seven days after the sale are set aside and counted per sale date. Per line, the
     highest on-time revision is its contribution; a correction moves the line's
     contribution (even to another product or day) by applying the difference between old
     and new contributions to the daily table."""
-    lines = SnapshotTable(spark, f"{work_dir}/line_contributions", CONTRIBUTION_STATE)
-    daily = SnapshotTable(spark, f"{work_dir}/daily_units", DAILY_STATE)
+    lines = SnapshotTable(spark, f"{work_dir}/line_contributions", CONTRIBUTION_STATE,
+                          keys=["line_id"], order=["revision"], compact_every=compact_every)
+    daily = SnapshotTable(spark, f"{work_dir}/daily_units", DAILY_STATE,
+                          keys=["sku", "sale_date"], additive=["units", "lines"],
+                          positive="lines", compact_every=compact_every)
     late_log = BatchLog(spark, f"{work_dir}/late_records", LATE_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -103,26 +108,18 @@ def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
             "line_id", "revision", "sku", "sale_date", "units_sold",
             F.col("quarantine_reason").isNull().alias("valid"))
         if not lines.committed(batch_id):
-            before = lines.version_before(batch_id)
-            merged = merge_latest(before, on_time, ["line_id"], ["revision"])
-            lines.commit(batch_id, merged)
-        before = lines.version_before(batch_id)
-        after = lines.version_before(batch_id + 1)
-        touched = on_time.select("line_id").distinct()
-        old = before.join(touched, "line_id", "left_semi").where("valid")
-        new = after.join(touched, "line_id", "left_semi").where("valid")
-        delta = new.select("sku", "sale_date", F.col("units_sold").cast("long").alias("du"),
-                           F.lit(1).cast("long").alias("dl")).unionByName(
-            old.select("sku", "sale_date", (-F.col("units_sold")).cast("long").alias("du"),
-                       F.lit(-1).cast("long").alias("dl"))
-        ).groupBy("sku", "sale_date").agg(F.sum("du").alias("du"), F.sum("dl").alias("dl"))
-        updated = daily.version_before(batch_id).join(delta, ["sku", "sale_date"], "full_outer")
-        updated = updated.select(
-            "sku", "sale_date",
-            (F.coalesce("units", F.lit(0)) + F.coalesce("du", F.lit(0))).alias("units"),
-            (F.coalesce("lines", F.lit(0)) + F.coalesce("dl", F.lit(0))).alias("lines"),
-        ).where(F.col("lines") > 0)
-        daily.commit(batch_id, updated)
+            before = lines.rows_for(batch_id, on_time)
+            lines.commit(batch_id, lines.resolve(before.unionByName(on_time)))
+        # The change of each touched line's contribution, as increments of the daily table.
+        old = lines.rows_for(batch_id, on_time).where("valid")
+        new = lines.rows_for(batch_id + 1, on_time).where("valid")
+        delta = new.select("sku", "sale_date", F.col("units_sold").cast("long").alias("units"),
+                           F.lit(1).cast("long").alias("lines")).unionByName(
+            old.select("sku", "sale_date", (-F.col("units_sold")).cast("long").alias("units"),
+                       F.lit(-1).cast("long").alias("lines"))
+        ).groupBy("sku", "sale_date").agg(F.sum("units").alias("units"),
+                                          F.sum("lines").alias("lines"))
+        daily.commit(batch_id, delta)
         batch.unpersist()
 
     run_to_end(feed_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")

@@ -1,68 +1,123 @@
 """Exactly-once keyed tables maintained from a stream's micro-batches.
 
-Structured Streaming replays a micro-batch after a failure with the same batch id. Each
-batch therefore writes its new table version into a folder of its own (a fresh attempt
-folder, never overwritten) and then a small commit record naming that folder. A batch whose
-commit record exists is skipped, and readers only follow commit records, so a replay never
-applies a batch twice and a half-written attempt is never read. Nothing is deleted.
-
-Every version is a complete table, so each batch rewrites the table: fine for the current
-stock and curated-line tables at moderate size; with a table format that supports MERGE,
-the same batch functions would write a merge instead."""
+A table is a *base* (a complete version) followed by *deltas* (the rows one micro-batch
+changed). Each batch writes only its delta, so the write cost of a batch grows with the
+batch, not with the table; every ``compact_every`` batches the resolved table is written as
+a new base so that reads stay short. Reading resolves base plus deltas per key: for a
+latest-wins table the greatest row by ``order`` wins; for an additive table (running totals)
+the deltas' values are summed.
+
+Structured Streaming replays a micro-batch after a failure with the same batch id. Every
+write goes to a fresh folder, and a small commit record naming it is written last; a batch
+whose commit record exists is skipped, and readers only follow commit records, so a replay
+never applies a batch twice and a half-written attempt is never read. Nothing is deleted."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.operators.versions import latest_per_key
 
-_COMMIT_SCHEMA = "batch_id long, path string"
+_COMMIT_SCHEMA = "batch_id long, kind string, path string"
 
 
 class SnapshotTable:
-    """A table at ``root`` whose versions are committed per micro-batch."""
+    """A keyed table at ``root`` versioned per micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    ``order`` makes it latest-wins (a key's greatest row by these columns); ``additive``
+    names value columns that deltas add to (``positive``, if given, is a column that must
+    stay above 0 for the key to be present, e.g. a line count)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str],
+                 order: Sequence[str] = (), additive: Sequence[str] = (),
+                 positive: str | None = None, compact_every: int = 20):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self._known: list[tuple[int, str]] | None = None
+        self.keys, self.order, self.additive = list(keys), list(order), list(additive)
+        self.positive, self.compact_every = positive, compact_every
+        self._known: list[tuple[int, str, str]] | None = None
 
+    # ------------------------------------------------------------------ commit records
     def refresh(self) -> None:
         """Re-read the commit records (once per micro-batch; this process is the only
         writer of the table while its stream runs)."""
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(
+                f"{self.root}/_commits/*").collect()
         except AnalysisException:
             rows = []
-        self._known = sorted((r["batch_id"], r["path"]) for r in rows if r["path"])
+        self._known = sorted((r["batch_id"], r["kind"], r["path"]) for r in rows if r["path"])
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> list[tuple[int, str, str]]:
         if self._known is None:
             self.refresh()
         return self._known
 
     def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._commits())
+        return any(b == batch_id for b, _, _ in self._commits())
+
+    def _parts_before(self, batch_id: int) -> list[tuple[int, str, str]]:
+        earlier = [c for c in self._commits() if c[0] < batch_id]
+        bases = [i for i, c in enumerate(earlier) if c[1] == "base"]
+        return earlier[bases[-1]:] if bases else earlier
+
+    # ------------------------------------------------------------------ reading
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key from a union of base and delta rows."""
+        if self.order:
+            return latest_per_key(rows, self.keys, [F.col(c).desc() for c in self.order])
+        types = dict(rows.dtypes)
+        sums = rows.groupBy(*self.keys).agg(
+            *[F.sum(c).cast(types[c]).alias(c) for c in self.additive])
+        out = sums.select(*rows.columns)
+        return out.where(F.col(self.positive) > 0) if self.positive else out
 
     def version_before(self, batch_id: int) -> DataFrame:
         """The table as of the last batch committed before ``batch_id`` (empty if none)."""
-        earlier = [p for b, p in self._commits() if b < batch_id]
-        if not earlier:
+        paths = [p for _, _, p in self._parts_before(batch_id)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(earlier[-1])
+        return self.resolve(self.spark.read.schema(self.schema).parquet(*paths))
 
     def current(self) -> DataFrame:
         """The latest committed version."""
         return self.version_before(1 << 62)
 
-    def commit(self, batch_id: int, table: DataFrame) -> None:
-        path = f"{self.root}/versions/{batch_id:012d}-{uuid.uuid4().hex}"
-        table.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA)
+    def rows_for(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys as of the last batch before ``batch_id``: base and
+        deltas are filtered by the keys before they are resolved, so a batch looks up only
+        its own keys instead of resolving the whole table."""
+        paths = [p for _, _, p in self._parts_before(batch_id)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        parts = self.spark.read.schema(self.schema).parquet(*paths)
+        return self.resolve(parts.join(keys.select(*self.keys).distinct(), self.keys,
+                                       "left_semi"))
+
+    # ------------------------------------------------------------------ writing
+    def commit(self, batch_id: int, delta: DataFrame) -> None:
+        """Record the rows ``batch_id`` changed (for an additive table: the increments).
+        Every ``compact_every`` batches the resolved table is written as a new base."""
+        parts = self._parts_before(batch_id)
+        deltas_since_base = sum(1 for _, kind, _ in parts if kind == "delta")
+        kind = "base" if deltas_since_base + 1 >= self.compact_every else "delta"
+        columns = self.spark.createDataFrame([], self.schema).columns
+        rows = delta.select(*columns)
+        if kind == "base":
+            before = [p for _, _, p in parts]
+            if before:
+                rows = self.spark.read.schema(self.schema).parquet(*before).unionByName(rows)
+            rows = self.resolve(rows)
+        path = f"{self.root}/{kind}/{batch_id:012d}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(batch_id, kind, path)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_commits/{batch_id:012d}-{uuid.uuid4().hex}")
-        self._known = sorted(self._commits() + [(batch_id, path)])
+        self._known = sorted(self._commits() + [(batch_id, kind, path)])
 
 
 class BatchLog:
@@ -70,24 +125,19 @@ class BatchLog:
     per batch id and read back as one table."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.table = SnapshotTable(spark, root, schema)
+        self.table = SnapshotTable(spark, root, schema, keys=[], compact_every=1 << 30)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         if not self.table.committed(batch_id):
             self.table.commit(batch_id, rows)
 
     def read(self) -> DataFrame:
-        paths = [p for _, p in _latest_per_batch(self.table._commits())]
-        if not paths:
+        seen: dict[int, str] = {}
+        for b, _, p in self.table._commits():
+            seen.setdefault(b, p)
+        if not seen:
             return self.table.spark.createDataFrame([], self.table.schema)
-        return self.table.spark.read.schema(self.table.schema).parquet(*paths)
-
-
-def _latest_per_batch(commits: list[tuple[int, str]]) -> list[tuple[int, str]]:
-    seen: dict[int, str] = {}
-    for b, p in commits:
-        seen.setdefault(b, p)
-    return sorted(seen.items())
+        return self.table.spark.read.schema(self.table.schema).parquet(*seen.values())
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.policy import stock_status
-from shelfcast.operators.merge import merge_latest
 from shelfcast.session import job_dir
 from shelfcast.sources.files import write_table
 from shelfcast.sources.tables import STOCK_COUNTS, table_glob
@@ -22,6 +21,7 @@ CURRENT_STOCK = "store_code string, sku string, on_hand int, counted_at timestam
 QUARANTINE = ("count_id long, store_code string, sku string, counted_at timestamp, "
               "on_hand int, count_type string, loaded_at timestamp, batch_id long")
 ALERTS = "store_code string, sku string, current_stock long, status string, alert boolean"
+ALERT_STATE = ALERTS + ", as_of_batch long"
 KEYS = ["store_code", "sku"]
 
 
@@ -41,16 +41,17 @@ def _merge_counts(current: SnapshotTable, quarantine: BatchLog, batch: DataFrame
     accepted = batch.where(F.col("on_hand").isNotNull()).select(
         "store_code", "sku", "on_hand", "counted_at", "count_id")
     if not current.committed(batch_id):
-        merged = merge_latest(current.version_before(batch_id), accepted, KEYS,
-                              ["counted_at", "count_id"])
-        current.commit(batch_id, merged)
+        # Latest-wins resolution keeps the newest count per pair, so the batch's accepted
+        # counts are the delta as they are.
+        current.commit(batch_id, accepted)
     return accepted
 
 
 def current_stock_stream(spark: SparkSession, source: str, work_dir: str,
-                         files_per_batch: int | None = None):
+                         files_per_batch: int | None = None, compact_every: int = 20):
     """Maintain the current-stock table from the counts at ``source`` until drained."""
-    current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK)
+    current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK, keys=KEYS,
+                            order=["counted_at", "count_id"], compact_every=compact_every)
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -79,9 +80,11 @@ def stock_alerts_stream(spark: SparkSession, source: str, policy: DataFrame, wor
     to the work folder so every micro-batch joins a plain table."""
     policy_path = write_table(policy.select(*KEYS, "safety_stock", "reorder_point"),
                               f"{work_dir}/policy")
-    current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK)
+    current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK, keys=KEYS,
+                            order=["counted_at", "count_id"])
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
-    alerts = SnapshotTable(spark, f"{work_dir}/alerts", ALERTS)
+    alerts = SnapshotTable(spark, f"{work_dir}/alerts", ALERT_STATE, keys=KEYS,
+                           order=["as_of_batch"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for table in (current, quarantine.table, alerts):
@@ -90,16 +93,14 @@ def stock_alerts_stream(spark: SparkSession, source: str, policy: DataFrame, wor
             return
         batch = batch.persist()
         accepted = _merge_counts(current, quarantine, batch, batch_id)
-        touched = accepted.select(*KEYS).distinct()
-        stock = current.version_before(batch_id + 1).join(touched, KEYS, "left_semi")
+        stock = current.rows_for(batch_id + 1, accepted)
         fixed = spark.read.parquet(policy_path)
         fresh = stock.join(fixed, KEYS).select(
             *KEYS, F.greatest(F.col("on_hand"), F.lit(0)).cast("long").alias("current_stock"),
             stock_status(F.greatest(F.col("on_hand"), F.lit(0)), "safety_stock",
                          "reorder_point").alias("status"))
         fresh = fresh.withColumn("alert", F.col("status").isin("critical", "replenish"))
-        kept = alerts.version_before(batch_id).join(touched, KEYS, "left_anti")
-        alerts.commit(batch_id, kept.unionByName(fresh))
+        alerts.commit(batch_id, fresh.withColumn("as_of_batch", F.lit(batch_id).cast("long")))
         batch.unpersist()
 
     run_to_end(counts_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
@@ -115,7 +116,7 @@ def stream_stock_alerts(spark: SparkSession, tables_dir: str, work_dir: str | No
     work = work_dir or job_dir(spark, "stream_stock_alerts")
     policy = inventory_policy_store_sku(spark, tables_dir)
     alerts = stock_alerts_stream(spark, table_glob(tables_dir, "stock_counts"), policy, work)
-    return alerts.current()
+    return alerts.current().drop("as_of_batch")
 
 
 # Reference SQL: the streamed tables equal these batch results over all counts.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -24,15 +25,18 @@ def _stage(df, order_col, landing, parts=6):
     return second.repartitionByRange(parts, order_col)
 
 
-def test_curated_stream_restarts_to_batch_result(spark, scratch):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_curated_stream_restarts_to_batch_result(spark, scratch, compact_every):
     feed = read_table(spark, data_dir("odd"), "demand_lines")
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     rest = _stage(feed, "ingested_at", landing)
     source = os.path.join(landing, "*")
-    sd.curated_lines_stream(spark, source, work, files_per_batch=2)
+    sd.curated_lines_stream(spark, source, work, files_per_batch=2, compact_every=compact_every)
     rest.write.parquet(os.path.join(landing, "stage2"))
-    state, quarantine = sd.curated_lines_stream(spark, source, work, files_per_batch=2)
-    sd.curated_lines_stream(spark, source, work, files_per_batch=2)  # nothing new: no change
+    state, quarantine = sd.curated_lines_stream(spark, source, work, files_per_batch=2,
+                                                compact_every=compact_every)
+    # nothing new: no change
+    sd.curated_lines_stream(spark, source, work, files_per_batch=2, compact_every=compact_every)
     got = state.current().where("quarantine_reason IS NULL").select(*CURATED_COLUMNS)
     want = curate(feed).where("quarantine_reason IS NULL").select(*CURATED_COLUMNS)
     assert got.count() == want.count()
@@ -40,14 +44,16 @@ def test_curated_stream_restarts_to_batch_result(spark, scratch):
     assert quarantine.read().count() > 0
 
 
-def test_daily_units_stream_matches_batch(spark, scratch):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_daily_units_stream_matches_batch(spark, scratch, compact_every):
     feed = read_table(spark, data_dir("odd"), "demand_lines")
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     rest = _stage(feed, "ingested_at", landing)
     source = os.path.join(landing, "*")
-    sd.daily_units_stream(spark, source, work, files_per_batch=3)
+    sd.daily_units_stream(spark, source, work, files_per_batch=3, compact_every=compact_every)
     rest.write.parquet(os.path.join(landing, "stage2"))
-    daily, late = sd.daily_units_stream(spark, source, work, files_per_batch=3)
+    daily, late = sd.daily_units_stream(spark, source, work, files_per_batch=3,
+                                        compact_every=compact_every)
     on_time = feed.where((F.unix_micros("ingested_at") - F.unix_micros("sold_at"))
                          <= sd.LATE_AFTER_SECONDS * 1_000_000)
     want = curate(on_time).where("quarantine_reason IS NULL").groupBy("sku", "sale_date").agg(
@@ -63,9 +69,10 @@ def test_stock_stream_restarts_to_batch_result(spark, scratch):
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     rest = _stage(counts, "loaded_at", landing)
     source = os.path.join(landing, "*")
-    ss.current_stock_stream(spark, source, work, files_per_batch=2)
+    ss.current_stock_stream(spark, source, work, files_per_batch=2, compact_every=3)
     rest.write.parquet(os.path.join(landing, "stage2"))
-    current, quarantine = ss.current_stock_stream(spark, source, work, files_per_batch=2)
+    current, quarantine = ss.current_stock_stream(spark, source, work, files_per_batch=2,
+                                                  compact_every=3)
     got = current.current()
     want = current_stock_table(counts)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
