@@ -113,7 +113,7 @@ def additive_backtest(split: DataFrame, by: Sequence[str] = ("sku",)) -> DataFra
 
 # Memory settings keep training inside a small driver heap: split statistics are gathered
 # in passes of at most 64 MB, and node ids are recomputed instead of cached per row.
-FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDepth=10,
+FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDepth=8,
                      cacheNodeIds=False, maxMemoryInMB=64)
 BOOSTING_PARAMS = dict(maxIter=500, stepSize=0.03, maxDepth=6, subsamplingRate=0.9,
                        featureSubsetStrategy="0.9", seed=42, lossType="squared",
