@@ -116,3 +116,25 @@ def group_mean(df: DataFrame, by: Sequence[str], value: str, mean_name: str,
         F.avg(F.col(value).cast("double")).alias(mean_name),
         F.count(F.lit(1)).alias(count_name),
     )
+
+
+def bounded_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                      accuracy: int = 10_000, exact_below: int = 1_000,
+                      extra_aggs: Sequence = ()) -> DataFrame:
+    """Quantiles per group with bounded memory: groups with fewer than ``exact_below`` values
+    get exact, linearly interpolated quantiles (at most that many values held); larger
+    groups get a sketch whose rank error is about n / ``accuracy``. Nearest-rank sketch
+    values could otherwise miss the interpolated quantile of a small group. The per-group
+    count is joined back (one row per group), never taken by a window, so a hot group is
+    not moved into one task. Returns the keys, ``n``, ``_q`` (array in ``probs`` order) and
+    any ``extra_aggs``."""
+    v = F.col(value).cast("double")
+    counts = df.groupBy(*by).agg(F.count(v).alias("_n"))
+    joined = df.join(counts, list(by))
+    small = F.col("_n") < F.lit(exact_below)
+    out = joined.groupBy(*by).agg(
+        F.count(v).alias("n"),
+        F.percentile(F.when(small, v), F.array(*[F.lit(p) for p in probs])).alias("_exact"),
+        F.percentile_approx(F.when(~small, v), list(probs), accuracy).alias("_approx"),
+        *extra_aggs)
+    return out.withColumn("_q", F.coalesce("_exact", "_approx")).drop("_exact", "_approx")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_columns
 from shelfcast.functions.text import norm_category
-from shelfcast.operators.aggregates import (box_stats, correlation_pairs, grid_means,
-                                            group_mean, top_k, top_k_global)
+from shelfcast.operators.aggregates import (bounded_quantiles, box_stats, correlation_pairs,
+                                            grid_means, group_mean, top_k, top_k_global)
 from shelfcast.plans import sqltext
 from shelfcast.plans.demand import demand_rows
 from shelfcast.sources.tables import read_table
@@ -87,13 +87,11 @@ def approx_box_stats(spark: SparkSession, tables_dir: str, accuracy: int = 10_00
     partial sketches merge map-side."""
     rows = demand_rows(spark, tables_dir)
     v = F.col("units_sold")
-    return rows.groupBy("sku").agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v.cast("double"), [0.25, 0.5, 0.75], accuracy).alias("_q"),
-        F.min(v).cast("bigint").alias("min_units"),
-        F.max(v).cast("bigint").alias("max_units"),
-    ).select("sku", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"), "min_units", "max_units")
+    out = bounded_quantiles(rows, ["sku"], "units_sold", [0.25, 0.5, 0.75], accuracy,
+                            extra_aggs=[F.min(v).cast("bigint").alias("min_units"),
+                                        F.max(v).cast("bigint").alias("max_units")])
+    return out.select("sku", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                      F.col("_q")[2].alias("q3"), "min_units", "max_units")
 
 
 MONTHS = list(range(1, 13))

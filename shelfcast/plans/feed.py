@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from shelfcast.functions.calendar import seconds_between, utc_date
 from shelfcast.functions.text import norm_sku, standardize_text, trim_ws
 from shelfcast.operators import cleaning
+from shelfcast.operators.aggregates import bounded_quantiles
 from shelfcast.plans import sqltext
 from shelfcast.plans.demand import current_versions, daily_demand
 from shelfcast.session import job_dir
@@ -133,12 +134,10 @@ def ingest_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     feed = read_table(spark, tables_dir, "demand_lines").select(
         "channel", F.trunc(utc_date("sold_at"), "MM").alias("sale_month"),
         seconds_between("ingested_at", "sold_at").alias("delay"))
-    return feed.groupBy("channel", "sale_month").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("_p"),
-        F.max("delay").alias("max_delay"),
-    ).select("channel", "sale_month", "n", F.col("_p")[0].alias("p50"),
-             F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99"), "max_delay")
+    out = bounded_quantiles(feed, ["channel", "sale_month"], "delay", [0.5, 0.9, 0.99],
+                            accuracy, extra_aggs=[F.max("delay").alias("max_delay")])
+    return out.select("channel", "sale_month", "n", F.col("_q")[0].alias("p50"),
+                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"), "max_delay")
 
 
 # --------------------------------------------------------------------------- column cleaning
