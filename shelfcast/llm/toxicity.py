@@ -60,7 +60,7 @@ def train(texts: list[str], labels: list[int], *, rounds: int = 400, features: i
     y = np.array(labels, bool)
     if not y.any() or y.all():
         return (5.0 if y.any() else -12.0), {}
-    counts = Counter(), Counter()
+    good, bad = Counter(), Counter()
     split = {}
     for text, toxic in zip(texts, y):
         found = set()
@@ -68,8 +68,8 @@ def train(texts: list[str], labels: list[int], *, rounds: int = 400, features: i
             if word not in split:
                 split[word] = word_features(word)
             found.update(split[word])
-        counts[toxic].update(found)
-    good, bad, n, m = counts[0], counts[1], (~y).sum() + 1, y.sum() + 1
+        (bad if toxic else good).update(found)
+    n, m = (~y).sum() + 1, y.sum() + 1
     gain = {f: c * log((c + 0.5) / m * n / (good[f] + 0.5)) for f, c in bad.items()
             if c >= least_docs and (c + 0.5) / m >= odds * (good[f] + 0.5) / n}
     number = {f: i for i, f in enumerate(sorted(gain, key=lambda f: (-gain[f], f))[:features])}
