@@ -44,13 +44,13 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
-            docs.withColumn("_words", words_of(F.col(text)))
-            .withColumn("_lines", lines)
-            .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}))
+        docs.withColumn("_words", words_of(F.col(text)))
+        .withColumn("_lines", lines)
+        .withColumns({
+            "n_words": F.size("_words").cast("long"),
+            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+            "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
+            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}))
     return repeated_words(counted)
 
 
@@ -114,7 +114,10 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, *, text: str = "text",
                   / F.size("_grams")).otherwise(F.lit(0.0)))
               .withColumn("base_failed", (F.col("n_words") < min_words) | (
                   100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
-              .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
+              # The row number is always there. Being nondeterministic, it keeps a caller's filter
+              # on these columns above them; pushed below, it would repeat each array step.
+              .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)
+                          & (F.monotonically_increasing_id() >= 0)))
     return with_results(judged, RESULTS, docs.columns)
 
 
