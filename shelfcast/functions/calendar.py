@@ -49,9 +49,9 @@ def parse_utc_timestamp(s: Column | str, formats=("yyyy-MM-dd HH:mm:ss", "yyyy-M
 
 
 _FORMAT_REGEX = {
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, None, None, None)),
-    "dd/MM/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 2, 1, None, None, None)),
+    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z", (1, 2, 3, 4, 5, 6)),
+    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})\z", (1, 2, 3, None, None, None)),
+    "dd/MM/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})\z", (3, 2, 1, None, None, None)),
 }
 
 

@@ -37,13 +37,13 @@ def title_case(c: Column | str) -> Column:
     other letters. Unlike ``initcap``, a letter after an apostrophe, hyphen or digit is a word
     start ("o'neil" -> "O'Neil", "3RD ave" -> "3Rd Ave"). Null stays null."""
     runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_OR_OTHER_RUNS), 0)
-    capitalised = F.transform(
-        runs,
-        lambda t: F.when(
-            t.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
-        ).otherwise(t),
-    )
+
+    def capitalise(t: Column) -> Column:
+        first = F.upper(F.substring(t, 1, 1))  # two letters for some, such as sharp s
+        return F.concat(F.substring(first, 1, 1), F.lower(F.substring(first, 2, 1 << 30)),
+                        F.lower(F.substring(t, 2, 1 << 30)))
+
+    capitalised = F.transform(runs, lambda t: F.when(t.rlike(r"^\p{L}"), capitalise(t)).otherwise(t))
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(
         F.array_join(capitalised, "")
     )

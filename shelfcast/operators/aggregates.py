@@ -119,22 +119,27 @@ def group_mean(df: DataFrame, by: Sequence[str], value: str, mean_name: str,
 
 
 def bounded_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                      accuracy: int = 10_000, exact_below: int = 1_000,
-                      extra_aggs: Sequence = ()) -> DataFrame:
-    """Quantiles per group with bounded memory: groups with fewer than ``exact_below`` values
-    get exact, linearly interpolated quantiles (at most that many values held); larger
-    groups get a sketch whose rank error is about n / ``accuracy``. Nearest-rank sketch
-    values could otherwise miss the interpolated quantile of a small group. The per-group
-    count is joined back (one row per group), never taken by a window, so a hot group is
-    not moved into one task. Returns the keys, ``n``, ``_q`` (array in ``probs`` order) and
-    any ``extra_aggs``."""
+                      accuracy: int = 10_000, ranks: int = 1_000, extra_aggs: Sequence = ()
+                      ) -> DataFrame:
+    """Interpolated quantiles per group with bounded memory, by one formula for all sizes.
+
+    One sketch per group, combined map-side, gives the values at ``ranks`` evenly spaced ranks.
+    The two order statistics around each quantile are read from that grid and interpolated; in
+    a group smaller than the grid they are exact. Returns the keys, ``n``, ``_q`` (array in
+    ``probs`` order) and any ``extra_aggs``."""
     v = F.col(value).cast("double")
-    counts = df.groupBy(*by).agg(F.count(v).alias("_n"))
-    joined = df.join(counts, list(by))
-    small = F.col("_n") < F.lit(exact_below)
-    out = joined.groupBy(*by).agg(
+    out = df.groupBy(*by).agg(
         F.count(v).alias("n"),
-        F.percentile(F.when(small, v), F.array(*[F.lit(p) for p in probs])).alias("_exact"),
-        F.percentile_approx(F.when(~small, v), list(probs), accuracy).alias("_approx"),
+        F.percentile_approx(v, [(i + 0.5) / ranks for i in range(ranks)], accuracy).alias("_grid"),
         *extra_aggs)
-    return out.withColumn("_q", F.coalesce("_exact", "_approx")).drop("_exact", "_approx")
+
+    def at(j):
+        place = F.floor((j + 0.5) / F.col("n") * ranks)
+        return F.get("_grid", F.least(place, F.lit(ranks - 1)).cast("int"))
+
+    def quantile(p):
+        h = F.lit(p) * (F.col("n") - 1)
+        k = F.floor(h)
+        return at(k) + (h - k) * (at(F.least(k + 1, F.col("n") - 1)) - at(k))
+
+    return out.withColumn("_q", F.when(F.col("n") > 0, F.array(*map(quantile, probs)))).drop("_grid")

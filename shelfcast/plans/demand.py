@@ -129,12 +129,12 @@ FROM demand_rows GROUP BY sku"""
 
 def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct product codes and category labels, the value lists of the slice filters."""
-    rows = demand_rows(spark, tables_dir)
-    products = rows.select(F.lit("product").alias("dimension"), F.col("sku").alias("value"))
-    categories = rows.select(F.lit("category").alias("dimension"),
-                             norm_category("category").alias("value")).where(
-        F.col("value").isNotNull())
-    return products.unionByName(categories).distinct()
+    pairs = demand_rows(spark, tables_dir).select(
+        "sku", norm_category("category").alias("category")).distinct()
+    return (pairs.select(F.explode(F.array(
+        F.struct(F.lit("product").alias("dimension"), F.col("sku").alias("value")),
+        F.struct(F.lit("category").alias("dimension"), F.col("category").alias("value")))).alias("x"))
+        .select("x.*").where("value is not null").distinct())
 
 
 DIMENSION_VALUES_SQL = "WITH " + sqltext.DEMAND_ROWS + f"""

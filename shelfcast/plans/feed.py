@@ -217,12 +217,18 @@ SINK_SCHEMA = T.StructType([T.StructField("sku", T.StringType()),
 
 def sink_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write daily demand per product as a headed UTF-8 CSV folder (sku,sale_date,units;
-    dates as yyyy-MM-dd) and return the folder read back with that header and types."""
+    dates as yyyy-MM-dd) and return the folder read back with that header and types. Stops with
+    an error when what is read back differs from what was written."""
     out = out_dir or job_dir(spark, "daily_demand_csv")
     daily = daily_demand(spark, tables_dir).select(
         "sku", F.col("date").alias("sale_date"), "units")
     path = write_csv(daily, f"{out}/daily_demand")
-    return read_csv(spark, path, SINK_SCHEMA, missing_tokens=None)
+    back = read_csv(spark, path, SINK_SCHEMA, missing_tokens=None)
+    wrote, got = (df.agg(F.count("*"), F.sum(F.xxhash64("sku", "sale_date", F.col("units").cast(
+        "long")).cast("decimal(38,0)"))).first() for df in (daily, back))
+    if wrote != got:
+        raise RuntimeError(f"{path} does not read back as written: {wrote} and {got}")
+    return back
 
 
 SINK_CSV_SQL = "WITH " + sqltext.DAILY_DEMAND + "\nSELECT sku, date AS sale_date, units FROM daily"

@@ -84,14 +84,15 @@ UPLOAD_TEXT = ("product_id", "product_category", "store_region", "on_promo", "co
 NEVER_PROMOTED = ("order_date", "product_id", "product_category")
 
 
-def promote_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+def promote_numeric(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which text columns of the upload are mostly numbers: per candidate column, how many
     values parse as decimal literals and whether that is strictly more than 90 % of all
-    rows. The converted table is the first result of :func:`shelfcast.operators.cleaning.
-    promote_numeric`; this job reports the decision."""
+    rows. The table with those columns as doubles is written to ``out_dir`` (by default a fresh
+    folder of the job folder)."""
     df = C.normalize_columns(raw_upload(spark, tables_dir))
     candidates = [c for c in df.columns if c not in NEVER_PROMOTED]
-    _, decision = C.promote_numeric(df, candidates)
+    converted, decision = C.promote_numeric(df, candidates)
+    converted.write.parquet(f"{out_dir or job_dir(spark, 'promoted_upload')}/promoted")
     return decision
 
 

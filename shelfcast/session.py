@@ -34,7 +34,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: the root named by ``spark.checkpoint.dir`` (also
     registered as the RDD checkpoint folder). When the session names none (a local run or
-    a test), the context's checkpoint folder is used, or a private one is created."""
+    a test), the context's checkpoint folder is used, or a private one is created. On a cluster
+    a private folder would be another one on each machine, so that is an error."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -139,3 +139,28 @@ def test_anomaly_worked_case(spark):
     assert len(out) == 1 and out[0]["z_score"] == pytest.approx(2.8460, abs=1e-4)
     single = spark.createDataFrame([(dt.date(2024, 1, 1), 5)], "date date, units long")
     assert zscore_anomalies(single, [], "units").count() == 0
+
+
+def test_time_with_line_break_is_no_time(spark):
+    from shelfcast.functions.calendar import parse_utc_timestamp
+    rows = spark.createDataFrame([("2023-01-13",), ("2023-01-13\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_utc_timestamp("t", ["yyyy-MM-dd"])).collect()] == [False, True]
+
+
+def test_standardized_text_stays_the_same(spark):
+    from shelfcast.functions.text import standardize_text
+    once = spark.createDataFrame([("\u00dfa",), (" o'neil ",)], "t string").select(
+        standardize_text("t").alias("t"))
+    assert [r[0] for r in once.collect()] == ["Ssa", "O'Neil"]
+    assert [r[0] for r in once.select(standardize_text("t")).collect()] == ["Ssa", "O'Neil"]
+
+
+def test_quantiles_follow_one_rule_at_any_size(spark):
+    import numpy as np
+    from shelfcast.operators.aggregates import bounded_quantiles
+    values = {n: np.random.RandomState(n).gamma(2, 9, n) for n in (1, 2, 5, 999, 1000, 1001, 30_000)}
+    rows = spark.createDataFrame([(n, float(x)) for n, v in values.items() for x in v], "g int, x double")
+    for r in bounded_quantiles(rows, ["g"], "x", [0.25, 0.5, 0.9]).collect():
+        for p, got in zip([0.25, 0.5, 0.9], r["_q"]):
+            low, high = np.quantile(values[r["g"]], [p - 0.01, p + 0.01])
+            assert low - 1e-9 <= got <= high + 1e-9
