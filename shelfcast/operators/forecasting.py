@@ -52,9 +52,9 @@ def _days(dates: pd.Series) -> np.ndarray:
     return (pd.to_datetime(dates) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
 
 
-def _series_schema(by: Sequence[str], extra: str) -> str:
-    keys = ", ".join(f"{k} string" for k in by)
-    return (keys + ", " if keys else "") + "date date, units bigint, forecast double, " + extra
+def _series_schema(split: DataFrame, by: Sequence[str], extra: str) -> str:
+    kept = split.select(*by, "date", "units").dtypes
+    return ", ".join(f"{name} {kind}" for name, kind in kept) + ", forecast double, " + extra
 
 
 def arima_backtest(split: DataFrame, by: Sequence[str] = ("sku",), order=(2, 2)) -> DataFrame:
@@ -78,7 +78,7 @@ def arima_backtest(split: DataFrame, by: Sequence[str] = ("sku",), order=(2, 2))
             forecast=np.maximum(pred, 0.0), degenerate=bool(degenerate))
 
     cols = split.select(*by, "date", "units", "is_test")
-    schema = _series_schema(by, "degenerate boolean")
+    schema = _series_schema(split, by, "degenerate boolean")
     grouped = cols.groupBy(*by) if by else cols.groupBy()
     return grouped.applyInPandas(fit_one, schema)
 
@@ -104,7 +104,7 @@ def additive_backtest(split: DataFrame, by: Sequence[str] = ("sku",)) -> DataFra
             forecast=np.maximum(point, 0.0), lower=lower, upper=upper)
 
     cols = split.select(*by, "date", "units", "is_test")
-    schema = _series_schema(by, "lower double, upper double")
+    schema = _series_schema(split, by, "lower double, upper double")
     grouped = cols.groupBy(*by) if by else cols.groupBy()
     return grouped.applyInPandas(fit_one, schema)
 

@@ -68,9 +68,14 @@ def backtest(spark: SparkSession, tables_dir: str, model: str, test_size: float
     return preds
 
 
-def forecast_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ARIMA(2,1,2) backtest per eligible product over its whole test span."""
-    return backtest(spark, tables_dir, "arima").select("sku", "date", "units", "forecast")
+def forecast_arima(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """ARIMA(2,1,2) backtest per eligible product over its whole test span. Writes the test rows
+    and, per product, whether its fit was impossible and its last value stands in."""
+    out = out_dir or job_dir(spark, "forecast_arima")
+    written = spark.read.parquet(write_table(backtest(spark, tables_dir, "arima"),
+                                             f"{out}/test_rows"))
+    write_table(written.select("sku", "degenerate").distinct(), f"{out}/fits")
+    return written.select("sku", "date", "units", "forecast")
 
 
 def forecast_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +158,13 @@ def forecast_total_demand(spark: SparkSession, tables_dir: str, model: str = "ar
     total = rows.groupBy("date").agg(F.sum("units_sold").cast("bigint").alias("units"),
                                      F.count(F.lit(1)).alias("lines"))
     n_lines = total.agg(F.sum("lines")).scalar()
-    total = total.where(n_lines >= 60).select("date", "units")
+    return backtest_total(total.where(n_lines >= 60).select("date", "units"), model, out, test_size)
+
+
+def backtest_total(total: DataFrame, model: str, out: str, test_size: float = TEST_SIZE
+                   ) -> DataFrame:
+    """Backtest one series (date, units); writes the test rows and the metrics under ``out``."""
+    spark = total.sparkSession
     if model in ("arima", "additive"):
         split = fc.with_split(total, [], test_size)
         fit = fc.arima_backtest if model == "arima" else fc.additive_backtest

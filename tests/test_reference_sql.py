@@ -15,7 +15,8 @@ from tests.conftest import data_dir, duck_for
 MODULES = ["shelfcast.plans.demand", "shelfcast.plans.explore", "shelfcast.plans.inventory",
            "shelfcast.plans.insights", "shelfcast.plans.features", "shelfcast.plans.forecast",
            "shelfcast.plans.feed", "shelfcast.plans.upload", "shelfcast.streaming.demand",
-           "shelfcast.streaming.stock"]
+           "shelfcast.streaming.stock", "shelfcast.plans.planning",
+           "shelfcast.plans.stock_moves"]
 
 
 def jobs_with_sql():
