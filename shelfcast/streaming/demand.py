@@ -7,12 +7,15 @@ the checkpoint resumes after the last committed batch."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import seconds_between
 from shelfcast.plans.feed import CURATED_COLUMNS, INGEST_DEMAND_LINES_SQL, curate
 from shelfcast.session import job_dir
+from shelfcast.sources.files import write_table
 from shelfcast.sources.tables import DEMAND_LINES, table_glob
 from shelfcast.streaming.snapshots import BatchLog, SnapshotTable, run_to_end
 
@@ -34,34 +37,31 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 def curated_lines_stream(spark: SparkSession, source: str, work_dir: str,
                          files_per_batch: int | None = None, compact_every: int = 20
-                         ) -> tuple[SnapshotTable, BatchLog]:
+                         ) -> SnapshotTable:
     """Maintain the curated line table from the feed at ``source`` until the stream is
     drained. The state keeps every line's current version, valid or not, so that an older
-    revision arriving late cannot bring back a line whose newest revision is invalid.
-    Returns the state table and the quarantine log."""
+    revision arriving late cannot bring back a line whose newest revision is invalid. The
+    highest revision wins when the table is read, so a batch's lines are its delta as they are.
+    See :func:`valid_lines` and :func:`quarantined_lines`."""
     state = SnapshotTable(spark, f"{work_dir}/lines", LINE_STATE, keys=["line_id"],
                           order=["revision"], compact_every=compact_every)
-    quarantine = BatchLog(spark, f"{work_dir}/quarantine", LINE_STATE + ", batch_id long")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.refresh()
-        quarantine.table.refresh()
-        if state.committed(batch_id):
-            return
-        incoming = curate(batch).select(*CURATED_COLUMNS, "quarantine_reason").persist()
-        before = state.rows_for(batch_id, incoming)
-        after = state.resolve(before.unionByName(incoming)).persist()
-        # Invalid versions that became current in this batch go to quarantine.
-        newly_invalid = after.where(F.col("quarantine_reason").isNotNull()).join(
-            incoming.select("line_id", "revision").distinct(), ["line_id", "revision"],
-            "left_semi")
-        quarantine.append(batch_id, newly_invalid.withColumn("batch_id", F.lit(batch_id)))
-        state.commit(batch_id, after)
-        after.unpersist()
-        incoming.unpersist()
+        if not state.committed(batch_id):
+            state.commit(batch_id, curate(batch).select(*CURATED_COLUMNS, "quarantine_reason"))
 
     run_to_end(feed_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
-    return state, quarantine
+    return state
+
+
+def valid_lines(state: SnapshotTable) -> DataFrame:
+    """One valid current version per line."""
+    return state.current().where(F.col("quarantine_reason").isNull()).select(*CURATED_COLUMNS)
+
+
+def quarantined_lines(state: SnapshotTable) -> DataFrame:
+    """The lines whose current version is invalid, each once however often it was delivered."""
+    return state.current().where(F.col("quarantine_reason").isNotNull())
 
 
 def stream_demand_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None
@@ -69,8 +69,9 @@ def stream_demand_lines(spark: SparkSession, tables_dir: str, work_dir: str | No
     """The curated table (one valid current version per line) maintained from the feed read
     as a stream; returns the table after the stream is drained."""
     work = work_dir or job_dir(spark, "stream_demand_lines")
-    state, _ = curated_lines_stream(spark, table_glob(tables_dir, "demand_lines"), work)
-    return state.current().where(F.col("quarantine_reason").isNull()).select(*CURATED_COLUMNS)
+    state = curated_lines_stream(spark, table_glob(tables_dir, "demand_lines"), work)
+    write_table(quarantined_lines(state), f"{work}/quarantine/{uuid.uuid4().hex}")
+    return valid_lines(state)
 
 
 # --------------------------------------------------------------------------- daily units
@@ -96,8 +97,6 @@ def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
     late_log = BatchLog(spark, f"{work_dir}/late_records", LATE_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for table in (lines, daily, late_log.table):
-            table.refresh()
         if daily.committed(batch_id):
             return
         batch = batch.persist()
@@ -106,13 +105,13 @@ def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
         late_log.append(batch_id, _late_counts(too_late, batch_id))
         on_time = curate(batch.where(delay <= LATE_AFTER_SECONDS)).select(
             "line_id", "revision", "sku", "sale_date", "units_sold",
-            F.col("quarantine_reason").isNull().alias("valid"))
+            F.col("quarantine_reason").isNull().alias("valid")).persist()
+        before = lines.rows_for(batch_id, on_time).persist()
+        after = lines.resolve(before.unionByName(on_time)).persist()
         if not lines.committed(batch_id):
-            before = lines.rows_for(batch_id, on_time)
-            lines.commit(batch_id, lines.resolve(before.unionByName(on_time)))
+            lines.commit(batch_id, after)
         # The change of each touched line's contribution, as increments of the daily table.
-        old = lines.rows_for(batch_id, on_time).where("valid")
-        new = lines.rows_for(batch_id + 1, on_time).where("valid")
+        old, new = before.where("valid"), after.where("valid")
         delta = new.select("sku", "sale_date", F.col("units_sold").cast("long").alias("units"),
                            F.lit(1).cast("long").alias("lines")).unionByName(
             old.select("sku", "sale_date", (-F.col("units_sold")).cast("long").alias("units"),
@@ -120,7 +119,8 @@ def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
         ).groupBy("sku", "sale_date").agg(F.sum("units").alias("units"),
                                           F.sum("lines").alias("lines"))
         daily.commit(batch_id, delta)
-        batch.unpersist()
+        for held in (after, before, on_time, batch):
+            held.unpersist()
 
     run_to_end(feed_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
     return daily, late_log

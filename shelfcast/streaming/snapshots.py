@@ -43,12 +43,14 @@ class SnapshotTable:
 
     # ------------------------------------------------------------------ commit records
     def refresh(self) -> None:
-        """Re-read the commit records (once per micro-batch; this process is the only
-        writer of the table while its stream runs)."""
+        """Read the commit records. A stream reads them once when it starts: while it runs it is
+        the table's only writer and adds its own records to those it knows."""
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(
                 f"{self.root}/_commits/*").collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         self._known = sorted((r["batch_id"], r["kind"], r["path"]) for r in rows if r["path"])
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.policy import stock_status
 from shelfcast.session import job_dir
-from shelfcast.sources.files import write_table
 from shelfcast.sources.tables import STOCK_COUNTS, table_glob
 from shelfcast.streaming.snapshots import BatchLog, SnapshotTable, run_to_end
 
@@ -22,6 +21,7 @@ QUARANTINE = ("count_id long, store_code string, sku string, counted_at timestam
               "on_hand int, count_type string, loaded_at timestamp, batch_id long")
 ALERTS = "store_code string, sku string, current_stock long, status string, alert boolean"
 ALERT_STATE = ALERTS + ", as_of_batch long"
+POLICY = "store_code string, sku string, safety_stock double, reorder_point double"
 KEYS = ["store_code", "sku"]
 
 
@@ -55,8 +55,6 @@ def current_stock_stream(spark: SparkSession, source: str, work_dir: str,
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current.refresh()
-        quarantine.table.refresh()
         if current.committed(batch_id):
             return
         _merge_counts(current, quarantine, batch, batch_id)
@@ -76,10 +74,10 @@ def stream_stock_counts(spark: SparkSession, tables_dir: str, work_dir: str | No
 def stock_alerts_stream(spark: SparkSession, source: str, policy: DataFrame, work_dir: str,
                         files_per_batch: int | None = None):
     """Keep an alert row per (store, sku) pair of ``policy`` that has a current count.
-    ``policy`` holds store_code, sku, safety_stock and reorder_point; it is written once
-    to the work folder so every micro-batch joins a plain table."""
-    policy_path = write_table(policy.select(*KEYS, "safety_stock", "reorder_point"),
-                              f"{work_dir}/policy")
+    ``policy`` holds store_code, sku, safety_stock and reorder_point; the first start writes it
+    to the work folder, and every micro-batch and restart joins that table."""
+    fixed = BatchLog(spark, f"{work_dir}/policy", POLICY)
+    fixed.append(0, policy)
     current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK, keys=KEYS,
                             order=["counted_at", "count_id"])
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
@@ -87,15 +85,12 @@ def stock_alerts_stream(spark: SparkSession, source: str, policy: DataFrame, wor
                            order=["as_of_batch"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for table in (current, quarantine.table, alerts):
-            table.refresh()
         if alerts.committed(batch_id):
             return
         batch = batch.persist()
         accepted = _merge_counts(current, quarantine, batch, batch_id)
         stock = current.rows_for(batch_id + 1, accepted)
-        fixed = spark.read.parquet(policy_path)
-        fresh = stock.join(fixed, KEYS).select(
+        fresh = stock.join(fixed.read(), KEYS).select(
             *KEYS, F.greatest(F.col("on_hand"), F.lit(0)).cast("long").alias("current_stock"),
             stock_status(F.greatest(F.col("on_hand"), F.lit(0)), "safety_stock",
                          "reorder_point").alias("status"))

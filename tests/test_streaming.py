@@ -33,15 +33,17 @@ def test_curated_stream_restarts_to_batch_result(spark, scratch, compact_every):
     source = os.path.join(landing, "*")
     sd.curated_lines_stream(spark, source, work, files_per_batch=2, compact_every=compact_every)
     rest.write.parquet(os.path.join(landing, "stage2"))
-    state, quarantine = sd.curated_lines_stream(spark, source, work, files_per_batch=2,
-                                                compact_every=compact_every)
-    # nothing new: no change
     sd.curated_lines_stream(spark, source, work, files_per_batch=2, compact_every=compact_every)
-    got = state.current().where("quarantine_reason IS NULL").select(*CURATED_COLUMNS)
+    # the whole feed delivered again, invalid lines included: no change
+    feed.write.parquet(os.path.join(landing, "again"))
+    state = sd.curated_lines_stream(spark, source, work, files_per_batch=2,
+                                    compact_every=compact_every)
+    got = sd.valid_lines(state)
     want = curate(feed).where("quarantine_reason IS NULL").select(*CURATED_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert quarantine.read().count() > 0
+    assert sd.quarantined_lines(state).count() == curate(feed).where(
+        "quarantine_reason IS NOT NULL").count() > 0
 
 
 @pytest.mark.parametrize("compact_every", [20, 2])
@@ -77,3 +79,30 @@ def test_stock_stream_restarts_to_batch_result(spark, scratch):
     want = current_stock_table(counts)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert quarantine.read().count() == counts.where("on_hand IS NULL").count()
+
+
+def test_stock_alerts_restart_with_the_policy_of_the_first_start(spark, scratch):
+    tables = data_dir("odd")
+    first = ss.stream_stock_alerts(spark, tables, scratch + "/work").collect()
+    again = ss.stream_stock_alerts(spark, tables, scratch + "/work").collect()
+    assert first and sorted(map(str, first)) == sorted(map(str, again))
+
+
+def test_daily_units_replay_of_a_half_committed_batch(spark, scratch, monkeypatch):
+    """The stream dies after the lines of its first batch are committed and before the daily
+    table is; the replay must add the batch once."""
+    source = data_dir("sf0.001") + "/demand_lines.parque*"
+    commit = sd.SnapshotTable.commit
+
+    def dies(table, batch_id, delta):
+        if table.additive:
+            raise RuntimeError("stopped by the test")
+        commit(table, batch_id, delta)
+
+    monkeypatch.setattr(sd.SnapshotTable, "commit", dies)
+    with pytest.raises(Exception, match="stopped by the test"):
+        sd.daily_units_stream(spark, source, scratch + "/work")
+    monkeypatch.undo()
+    got, _ = sd.daily_units_stream(spark, source, scratch + "/work")
+    want, _ = sd.daily_units_stream(spark, source, scratch + "/fresh")
+    assert sorted(map(str, got.current().collect())) == sorted(map(str, want.current().collect()))
