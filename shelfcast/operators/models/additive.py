@@ -5,8 +5,9 @@ evenly over the first 80 % of the training history, plus Fourier terms for weekl
 and yearly (order 10) seasonality, fitted by penalised least squares on a scaled target (a
 ridge penalty on changepoint slopes stands in for the sparse prior). Daily seasonality is
 constant on date-level data and is left out. The 80 % prediction interval is the point
-forecast plus or minus 1.2816 residual standard deviations, widened with the horizon
-relative to the training span."""
+forecast plus or minus 1.2816 standard deviations of the prediction: the noise, estimated with
+the effective degrees of freedom of the penalised fit, and the uncertainty of the coefficients
+at the forecast day."""
 
 from __future__ import annotations
 
@@ -60,12 +61,13 @@ def fit_predict(train_days: np.ndarray, train_y: np.ndarray, test_days: np.ndarr
                        np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([]))
     X, penalty = _design(train_days, t0, span, cps)
     A = X.T @ X + np.diag(penalty * len(y))
-    beta = np.linalg.solve(A + 1e-9 * np.eye(len(A)), X.T @ ys)
+    inverse = np.linalg.inv(A + 1e-9 * np.eye(len(A)))
+    beta = inverse @ (X.T @ ys)
     resid = ys - X @ beta
-    dof = max(len(y) - 2, 1)
-    sigma = float(np.sqrt(resid @ resid / dof))
+    used = float(np.trace(inverse @ (X.T @ X)))
+    sigma = float(np.sqrt(resid @ resid / max(len(y) - used, 1.0)))
     Xt, _ = _design(test_days, t0, span, cps)
     point = (Xt @ beta) * scale
-    widen = np.sqrt(1.0 + np.maximum(test_days - train_days.max(), 0.0) / span)
-    half = Z80 * sigma * scale * widen
+    spread = inverse @ (X.T @ X) @ inverse
+    half = Z80 * sigma * scale * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", Xt, spread, Xt))
     return point, point - half, point + half

@@ -164,6 +164,8 @@ def clean_sales(raw: DataFrame, time_formats=TIME_FORMATS, **roles) -> Cleaned:
         parses = C.is_decimal_literal(c)
         aggs.append(F.count_if(ok & parses).alias(f"_p{i}"))
         aggs.append(F.count_if(ok & F.col(c).isNotNull() & ~parses).alias(f"_x{i}"))
+        # Nulls once promoted: a literal beyond the range of a double becomes one as well.
+        aggs.append(F.count_if(ok & decimal_or_null(c).isNull()).alias(f"_d{i}"))
     for i, c in enumerate(others):
         aggs.append(F.count_if(ok & F.col(c).isNull()).alias(f"_n{i}"))
     st = distinct.agg(*aggs).first()
@@ -197,7 +199,8 @@ def clean_sales(raw: DataFrame, time_formats=TIME_FORMATS, **roles) -> Cleaned:
     report_rows = [(1, "duplicate_rows", None, n_raw - n_dedup),
                    (2, "invalid_time", found.time, n_dedup - n_timed)]
     report_rows += [(3, "promoted", c, nulled_by[c]) for c in promoted]
-    report_rows += [(4, "imputed", c, st[f"_n{i}"] + nulled_by.get(c, 0))
+    null_when_promoted = {c: st[f"_d{i}"] for i, c in enumerate(candidates) if c in nulled_by}
+    report_rows += [(4, "imputed", c, null_when_promoted.get(c, st[f"_n{i}"]))
                     for i, c in enumerate(others)]
     report = spark.createDataFrame(
         report_rows, "step_no int, step string, column_name string, affected bigint")

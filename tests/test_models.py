@@ -122,3 +122,15 @@ def test_unknown_model_and_missing_features_fail():
         fc.check_model("prophet")
     with pytest.raises(ValueError):
         fc.tree_backtest(None, [], "random_forest")
+
+
+@pytest.mark.parametrize("days", [60, 100, 300, 1000])
+def test_additive_interval_covers_four_of_five_days(days):
+    rng = np.random.default_rng(days)
+    inside = []
+    for _ in range(120):
+        y = rng.normal(100, 10, days + days // 4)
+        t = np.arange(len(y), dtype=float)
+        _, lower, upper = additive.fit_predict(t[:days], y[:days], t[days:])
+        inside.append(np.mean((lower <= y[days:]) & (y[days:] <= upper)))
+    assert 0.75 <= np.mean(inside) <= 0.87
