@@ -1,18 +1,17 @@
 """Cleaning steps for a raw sales table: names, roles, duplicates, time parsing, numeric
 promotion, text standardisation, imputation and outlier clipping.
 
-Whole-column statistics (medians, quartiles) are computed by one aggregate per step and
-used as a scalar subquery, so each step stays a single lazy plan: no statistics pass
-through Python, and the subquery runs once however many columns read it. Exact quantiles
-interpolate linearly between order statistics; pass ``approx_accuracy`` to use bounded
-sketches on columns with very many distinct values."""
+Whole-column statistics (medians, quartiles) are used as a scalar subquery, so each step stays
+a single lazy plan: no statistics pass through Python, and the subquery runs once however many
+columns read it. Exact quantiles interpolate linearly between order statistics and take two
+passes over the columns; pass ``approx_accuracy`` to make do with one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,13 +154,52 @@ def _string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def _quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                approx_accuracy: int | None) -> Column:
     """A scalar subquery: struct of one array of quantiles per column."""
-    fields = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        q = (F.percentile_approx(v, list(probs), approx_accuracy) if approx_accuracy
-             else F.percentile(v, F.array(*[F.lit(p) for p in probs])))
-        fields.append(q.alias(c))
-    return df.select(F.struct(*fields).alias("q")).scalar()
+    if not approx_accuracy:
+        return exact_quantiles(df, columns, probs).scalar()
+    return df.select(F.struct(*[
+        F.percentile_approx(F.col(c).cast("double"), list(probs), approx_accuracy).alias(c)
+        for c in columns]).alias("q")).scalar()
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                    accuracy: int = 10_000) -> DataFrame:
+    """One row with a struct of one array of exact quantiles per column, interpolated linearly.
+
+    A sketch first brackets each quantile between two values close to it. The second pass counts
+    the values in between one by one, and all those below and above as two groups. So a task
+    sorts at most about six in ``accuracy`` of a column's values, and can spill them."""
+    slack = 2 / accuracy
+    ends = [x for p in probs for x in (max(p - slack, 0.0), min(p + slack, 1.0))]
+    values = {c: F.col(c).cast("double") for c in columns}
+    near = df.select(F.struct(*[F.struct(
+        F.percentile_approx(v, ends, accuracy).alias("ends"), F.count(v).alias("n")).alias(c)
+        for c, v in values.items()]).alias("near"))
+    wanted = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.lit(j).alias("p"), v.alias("v"),
+                 F.col("_near")[c]["ends"][2 * j].alias("low"),
+                 F.col("_near")[c]["ends"][2 * j + 1].alias("high"),
+                 (F.lit(p) * (F.col("_near")[c]["n"] - 1)).alias("rank"))
+        for i, (c, v) in enumerate(values.items()) for j, p in enumerate(probs)]))
+    side = F.when(F.col("v") < F.col("low"), -1).when(F.col("v") > F.col("high"), 1).otherwise(0)
+    counted = (df.withColumn("_near", near.scalar()).select(wanted.alias("x")).select("x.*")
+               .where("v is not null")
+               .groupBy("c", "p", "rank", side.alias("side"),
+                        F.when(side == 0, F.col("v")).alias("between"))
+               .agg(F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most")))
+    # The two order statistics around a quantile lie between the ends or right next to them.
+    value = F.when(F.col("side") < 0, F.col("most")).otherwise(F.col("least"))
+    order = Window.partitionBy("c", "p").orderBy("side", "between")
+    upto = counted.select("c", "p", "rank", value.alias("v"), F.sum("n").over(order).alias("upto"))
+
+    def at(k):
+        return F.min(F.when(F.col("upto") > k, F.col("v")))
+
+    below, above = at(F.floor("rank")), at(F.ceil("rank"))
+    part = F.first("rank") - F.floor(F.first("rank"))
+    found = upto.groupBy("c", "p").agg((below + part * (above - below)).alias("q"))
+    return found.agg(F.struct(*[F.array(*[
+        F.max(F.when((F.col("c") == i) & (F.col("p") == j), F.col("q")))
+        for j in range(len(probs))]).alias(c) for i, c in enumerate(columns)]).alias("q"))
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None = None

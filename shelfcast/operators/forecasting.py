@@ -10,10 +10,12 @@ their errors are not comparable across the two families."""
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor,
                                    RandomForestRegressionModel, RandomForestRegressor)
@@ -138,16 +140,22 @@ def fit_or_reuse(estimator, train: DataFrame, model_class, cache_dir: str | None
     params = sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items())
     digest = hashlib.sha1(repr(params).encode()).hexdigest()[:12]
     key = f"{type(estimator).__name__}-{digest}-{training_fingerprint(train)}"
-    path = f"{cache_dir.rstrip('/')}/{key}"
+    path, spark = f"{cache_dir.rstrip('/')}/{key}", train.sparkSession
+    # A model counts as saved once the list of finished copies names its folder. Runs that save
+    # the same model at the same time write different copies, and a half-written one is never read.
     try:
-        return model_class.load(path)
-    except Exception:  # no saved model for these rows and parameters yet
-        pass
+        finished = spark.read.schema("folder string").parquet(f"{path}/finished").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        finished = None
+    if finished:
+        return model_class.load(finished["folder"])
     model = estimator.fit(train)
-    try:
-        model.save(path)
-    except Exception:  # another run saved the same model first; keep ours
-        pass
+    folder = f"{path}/{uuid.uuid4().hex}"
+    model.save(folder)
+    spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(
+        f"{path}/finished")
     return model
 
 

@@ -192,7 +192,9 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     frame = daily_feature_frame_of(daily).withColumn(
         "n_days", F.count(F.lit(1)).over(Window.partitionBy("sku")))
     long_enough = frame.where(F.col("n_days") > ACCURACY_MIN_DAYS)
-    split = fc.with_split(long_enough, ["sku"], TEST_SIZE)
+    # Written first, so that a fault of the tables is not taken for one of the forest.
+    split = spark.read.parquet(write_table(fc.with_split(long_enough, ["sku"], TEST_SIZE),
+                                           f"{job_dir(spark, 'forecast_accuracy')}/features"))
     try:
         preds, _, _ = fc.tree_backtest(feature_vectors(split, DAILY_FEATURES), DAILY_FEATURES,
                                        "random_forest", cache_dir=model_dir(spark))
