@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.evaluation import clamp_at_zero
-from shelfcast.session import shared_dir
+from shelfcast.session import job_dir, shared_dir
+from shelfcast.sources.files import write_table
 from shelfcast.workers import ship_package
 
 MODELS = ("arima", "additive", "random_forest", "boosted_trees")
@@ -113,9 +114,10 @@ def additive_backtest(split: DataFrame, by: Sequence[str] = ("sku",)) -> DataFra
 
 # --------------------------------------------------------------------------- pooled trees
 
-# Memory settings keep training inside a small driver heap: split statistics are gathered
-# in passes of at most 64 MB, and node ids are recomputed instead of cached per row.
-FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDepth=8,
+# Split statistics are gathered in passes of at most 64 MB, and node ids are recomputed instead
+# of cached per row, which bounds the memory of training. 128 bins keep every week of the year
+# and most small demand figures apart.
+FOREST_PARAMS = dict(numTrees=300, featureSubsetStrategy="all", seed=42, maxDepth=10, maxBins=128,
                      cacheNodeIds=False, maxMemoryInMB=64)
 BOOSTING_PARAMS = dict(maxIter=500, stepSize=0.03, maxDepth=6, subsamplingRate=0.9,
                        featureSubsetStrategy="0.9", seed=42, lossType="squared",
@@ -187,7 +189,10 @@ def tree_backtest(vectors: DataFrame, features: Sequence[str], kind: str,
     finally:
         train.unpersist()
     scored = model.transform(data.where(F.col("is_test")))
-    preds = scored.select(*by, "date", "units", clamp_at_zero("prediction").alias("forecast"))
+    # Written, so that the result does not hold on to the model.
+    preds = vectors.sparkSession.read.parquet(write_table(
+        scored.select(*by, "date", "units", clamp_at_zero("prediction").alias("forecast")),
+        job_dir(vectors.sparkSession, f"predictions_{kind}")))
     imp = model.featureImportances.toArray()
     total = float(imp.sum()) or 1.0
     rows = [(kind, f, float(v) / total) for f, v in zip(features, imp)]
