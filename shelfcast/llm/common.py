@@ -30,6 +30,18 @@ def words_of(text):
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str,
+                how: str = "inner", parts: int = 8) -> DataFrame:
+    """Each row with the one row that ``groups`` has for its ``key``.
+
+    A group may hold any share of all rows. Its rows are dealt over ``parts`` tasks by a hash of
+    the column ``spread_by``, and its row in ``groups`` is repeated for each of them."""
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    every = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast(
+        "array<bigint>")))
+    return dealt.join(every, [key, "_part"], how).drop("_part")
+
+
 def with_results(df: DataFrame, results: list[str], keep: list[str]) -> DataFrame:
     """The input's own columns, without any that a result column replaces, then the results."""
     taken = {c.lower() for c in results}

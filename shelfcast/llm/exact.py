@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bloom import might_hold, two_pass_filters
-from shelfcast.llm.common import read, saved
+from shelfcast.llm.common import join_groups, read, saved
 from shelfcast.workers import ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,7 +45,7 @@ def exact_copies(docs: DataFrame, *, text: str = "text", key: str = "doc_id") ->
                                         F.count("*").alias("group_size"))
     alone = once.withColumns({"keep_id": F.col("_key"), "group_size": F.lit(1).cast("long"),
                               "kept": F.lit(True)})
-    groups = maybe.join(last, "_digest").withColumns({
+    groups = join_groups(maybe, last, "_digest", "_row").withColumns({
         "keep_id": F.col("_last._key"), "kept": F.col("_row") == F.col("_last._row")})
     return alone.unionByName(groups.drop("_last")).select(
         F.col("_key").alias(key), "keep_id", "group_size", "kept",

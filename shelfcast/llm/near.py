@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.llm.bloom import holds, places, two_pass_filters
-from shelfcast.llm.common import read, saved, shares
+from shelfcast.llm.common import join_groups, read, saved, shares
 from shelfcast.llm.components import components
 from shelfcast.workers import ship_package
 
@@ -192,8 +192,8 @@ def near_copies(docs: DataFrame, *, similarity: float = 0.75, size: int = 64, le
     root = member.withColumn("root", F.coalesce("root", "node"))
     least_key = root.groupBy("root").agg(F.min("key").alias("component_id"),
                                          F.sum("members").alias("size")).where("size > 1")
-    groups = root.join(least_key, "root").select("digest", "component_id")
-    return (rows.select("key", "n_shingles", "digest").join(groups, "digest", "left")
+    groups = join_groups(root, least_key, "root", "digest").select("digest", "component_id")
+    return (join_groups(rows.select("key", "n_shingles", "digest"), groups, "digest", "key", "left")
             .withColumn("component_id", F.coalesce("component_id", "key"))
             .select(F.col("key").alias(key), "n_shingles", "component_id",
                     F.col("key").eqNullSafe(F.col("component_id")).alias("kept")))
