@@ -146,6 +146,35 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, r in enumerate(root) if i == r}
 
 
+def linked_groups(texts):
+    """The smallest position reachable over links of similarity 0.75, by comparing all pairs."""
+    sets, root = list(map(shingle_set, texts)), list(range(len(texts)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 4 * len(a & sets[j]) >= 3 * len(a | sets[j]):
+                x, y = top(i), top(j)
+                root[max(x, y)] = min(x, y)
+    return list(map(top, root))
+
+
+def test_near_copies_of_common_paragraphs(spark):
+    """Texts assembled from the same paragraphs share only passages that many others use."""
+    rng = np.random.RandomState(11)
+    parts = [[" ".join(f"p{k}v{v}w{rng.randint(10 ** 6)}" for _ in range(30)) for v in range(3)]
+             for k in range(8)]
+    picks = np.unique(rng.randint(0, 3, (700, 8)), axis=0)
+    texts = [" ".join(parts[k][v] for k, v in enumerate(pick)) for pick in rng.permutation(picks)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near.near_copies(docs).collect()}
+    assert got == dict(enumerate(linked_groups(texts)))
+
+
 def encoded(texts):
     from tokenizers import Tokenizer
     rules = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
