@@ -97,11 +97,12 @@ def inverted_lists(classes: DataFrame, size: int, least: float, similarity: floa
 
     ``least`` is the share of a full sketch that similar classes have in common at the very
     least. By the same count, ordered by rarity, they share one of the first ``size`` -
-    ``least`` * ``size`` + 1 values."""
+    ``least`` * ``size`` + 1 values. Only texts too short for a partner above ``size`` shingles
+    are sure to find their partner's full set in its sketch."""
     values = classes.select("node", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("users")).where("users > 1")
     held = F.size("sketch")
-    needed = F.when(F.col("n_shingles") > size, F.ceil(held * least)).otherwise(
+    needed = F.when(F.col("n_shingles") > similarity * size, F.ceil(held * least)).otherwise(
         F.ceil(held * similarity))
     ranked = (values.join(common, "value").groupBy("node")
               .agg(F.sort_array(F.collect_list(F.struct("users", "value"))).alias("shared"),

@@ -175,6 +175,18 @@ def test_near_copies_of_common_paragraphs(spark):
     assert got == dict(enumerate(linked_groups(texts)))
 
 
+def test_near_copies_around_the_sketch_size(spark):
+    """Short texts contained in longer ones, on both sides of 64 shingles."""
+    texts = []
+    for pair in range(240):
+        short = (47, 49, 55, 62, 63, 64, 65, 70)[pair % 8]
+        words = [f"q{pair}w{i}" for i in range(short * 4 // 3 + 4)]
+        texts += [" ".join(words), " ".join(words[:short + 4])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near.near_copies(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def encoded(texts):
     from tokenizers import Tokenizer
     rules = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
