@@ -1,10 +1,11 @@
 """Quality rules: base counts of a text and how much it reads like trusted documents.
 
 Each document's words and word pairs are hashed into a fixed number of buckets. One
-multinomial over the buckets is counted from all documents, another from trusted ones. A
+multinomial over the buckets is counted from all distinct texts, another from trusted ones. A
 document's score is the mean log ratio of the two over its own n-grams, so long and short
-texts compare; documents under a fixed score are rejected. Everything runs as column
-expressions inside the JVM, without shuffling any text."""
+texts compare; documents under a fixed score are rejected. A text never counts in the numbers
+that judge it, else every text would speak against itself unless it is trusted. Everything runs
+as column expressions inside the JVM."""
 
 from __future__ import annotations
 
@@ -61,32 +62,67 @@ def ngram_buckets(words: Column, buckets: int) -> Column:
     return F.concat(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets))), pairs)
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, prior: float,
-                   max_trusted: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row with the log ratio of each bucket, trusted against all documents.
+def with_trust(docs: DataFrame, trusted: DataFrame, max_trusted: int, text: str,
+               key: str) -> DataFrame:
+    """``docs`` with ``_same``, the number of documents with the same text, and ``_trusted``, 1 if
+    any of them is trusted and else 0.
 
-    The raw multinomial counts every n-gram of every document. The trusted one uses at most
-    ``max_trusted`` document ids, taken in hash order, so the id set has a proven bound and is
-    broadcast. ``prior`` pseudo-counts in the proportions of the raw corpus pull buckets with
-    little evidence towards a ratio of one."""
+    At most ``max_trusted`` document ids are used, taken in hash order, so the id set has a proven
+    bound and is broadcast. Only texts that occur again need a join."""
     ids = (trusted.select(F.col(key).alias("_trusted_id")).where("_trusted_id is not null")
            .distinct().orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(max_trusted))
-    grams = (docs.select(F.col(key).alias("_id"), words_of(F.col(text)).alias("_words"))
-             .join(F.broadcast(ids), F.col("_id") == F.col("_trusted_id"), "left")
-             .select(F.col("_trusted_id").isNotNull().cast("long").alias("_trusted"),
+    body = F.coalesce(F.col(text), F.lit(""))
+    marked = (docs.withColumns({"_h1": F.xxhash64(body), "_h2": F.xxhash64(body, F.lit(1))})
+              .join(F.broadcast(ids), F.col(key) == F.col("_trusted_id"), "left")
+              .withColumn("_own", F.col("_trusted_id").isNotNull().cast("int")))
+    again = (marked.groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.max("_own").alias("_any"))
+             .where("_n > 1"))
+    return (marked.join(again, ["_h1", "_h2"], "left")
+            .withColumn("_same", F.coalesce("_n", F.lit(1)))
+            .withColumn("_trusted", F.coalesce("_any", "_own")))
+
+
+def bucket_counts(docs: DataFrame, buckets: int, text: str = "text") -> tuple[list, list]:
+    """How often each bucket occurs in all distinct texts and in the trusted ones."""
+    grams = (docs.withColumn("_words", words_of(F.col(text)))
+             .select("_trusted", (1 / F.col("_same")).alias("part"),
                      F.explode(ngram_buckets(F.col("_words"), buckets)).alias("bucket")))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("_trusted").alias("good"))
-    every = (docs.sparkSession.range(buckets).join(counts, F.col("id") == F.col("bucket"), "left")
-             .select("id", F.coalesce("raw", F.lit(0)).alias("raw"),
-                     F.coalesce("good", F.lit(0)).alias("good")))
-    rows = every.agg(F.sort_array(F.collect_list(F.struct("id", "raw", "good"))).alias("rows"),
-                     F.sum("raw").alias("n"), F.sum("good").alias("m"))
-    share = F.col("m") / F.col("n")
-    return rows.select(F.when(
-        F.coalesce("m", F.lit(0)) > 0,
-        F.transform("rows", lambda r: F.log((r["good"] + prior * share)
-                                            / ((r["raw"] + prior) * share))))
-        .otherwise(F.transform("rows", lambda r: F.lit(0.0))).alias("weights"))
+    raw, good = [0.0] * buckets, [0.0] * buckets
+    for row in grams.groupBy("bucket").agg(F.sum("part").alias("raw"), F.sum(
+            F.col("part") * F.col("_trusted")).alias("good")).collect():
+        raw[row.bucket], good[row.bucket] = row.raw, row.good
+    return raw, good
+
+
+def scored(docs: DataFrame, raw: list, good: list, prior: float) -> DataFrame:
+    """``docs`` with ``score``, from the buckets ``_grams`` of each text.
+
+    ``prior`` pseudo-counts in the proportions of all texts pull buckets with little evidence
+    towards a ratio of one. The counts go into the plan as constants, a fixed number."""
+    def constant(numbers):
+        return F.split(F.lit(",".join(f"{x:.6g}" if x % 1 else str(int(x)) for x in numbers)),
+                       ",").cast("array<double>")
+
+    every, trusted = constant(raw), constant(good)
+    size = F.size("_grams")
+
+    def ratio(start, i):
+        bucket = F.get("_sorted", start)
+        own = F.coalesce(F.get("_starts", i + 1), size) - start
+        return own * F.log(
+            (F.greatest(F.get(trusted, bucket) - own * F.col("_trusted"), F.lit(0.0))
+             + prior * F.col("_share"))
+            / ((F.greatest(F.get(every, bucket) - own, F.lit(0.0)) + prior) * F.col("_share")))
+
+    return (docs.withColumn("_sorted", F.sort_array(F.transform("_grams", lambda b: b.cast("int"))))
+            .withColumn("_starts", F.filter(
+                F.transform("_sorted", lambda b, i: F.when(
+                    (i == 0) | (F.get("_sorted", i - 1) != b), i)), lambda i: i.isNotNull()))
+            .withColumn("_share", (F.lit(float(sum(good))) - size * F.col("_trusted"))
+                        / F.greatest(F.lit(float(sum(raw))) - size, F.lit(1.0)))
+            .withColumn("score", F.when((size > 0) & (F.col("_share") > 1e-9), F.aggregate(
+                F.transform("_starts", ratio), F.lit(0.0), lambda total, x: total + x) / size)
+                .otherwise(F.lit(0.0))))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, *, text: str = "text",
@@ -103,15 +139,10 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, *, text: str = "text",
     score is 0, so only the base rules decide. An empty table gives an empty result. Input
     columns named like a result column are replaced; names starting with an underscore are
     reserved."""
-    # One number per bucket, a fixed count, goes into the plan as a constant.
-    found = bucket_weights(docs, trusted, buckets, prior, max_trusted, text, key).first()[0]
-    weights = F.split(F.lit(",".join(f"{w:.4f}" for w in found)), ",").cast("array<double>")
-    grams = ngram_buckets(F.col("_words"), buckets)
-    judged = (base_counts(docs, text)
-              .withColumn("_grams", grams)
-              .withColumn("score", F.when(F.size("_grams") > 0, F.aggregate(
-                  "_grams", F.lit(0.0), lambda total, b: total + F.get(weights, b.cast("int")))
-                  / F.size("_grams")).otherwise(F.lit(0.0)))
+    known = with_trust(docs, trusted, max_trusted, text, key)
+    raw, good = bucket_counts(known, buckets, text)
+    judged = base_counts(known, text).withColumn("_grams", ngram_buckets(F.col("_words"), buckets))
+    judged = (scored(judged, raw, good, prior)
               .withColumn("base_failed", (F.col("n_words") < min_words) | (
                   100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
               # The row number is always there. Being nondeterministic, it keeps a caller's filter

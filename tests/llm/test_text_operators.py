@@ -64,6 +64,16 @@ def test_quality_separates_foreign_words(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == {i for i, _ in good}
 
 
+def test_quality_keeps_clean_copies_without_label(spark):
+    """A text's own words, however often it is repeated, do not speak against it."""
+    draw = np.random.RandomState(6).randint
+    rows = [(i, " ".join(f"tree{draw(50)}" for _ in range(90))) for i in range(40)]
+    rows += [(100 + i, " ".join(f"leaf{k}" for k in range(90))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = quality.quality_rules(docs, docs.where("doc_id < 20"), max_repeat_pct=100)
+    assert judged.where("kept").count() == len(rows)
+
+
 def test_shards_are_even_and_gapless(spark):
     docs = spark.createDataFrame([(i, "x" * (i * 37 % 400)) for i in range(4000)],
                                  "doc_id long, text string")
