@@ -12,7 +12,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import read, saved
@@ -34,6 +34,22 @@ def word_buckets(text: str | None, buckets: Buckets) -> np.ndarray:
     return np.fromiter(map(buckets.__getitem__, words), np.int64, len(words))
 
 
+def teaching_texts(labelled: DataFrame, most: int, text: str, domain: str) -> list:
+    """Distinct texts (t, d) of every labelled domain, about ``most`` in all.
+
+    Each domain gives an even share, at least one text, in hash order. Only hashes are ranked."""
+    rows = labelled.where(F.col(text).isNotNull() & F.col(domain).isNotNull()).select(
+        F.col(text).alias("t"), F.col(domain).cast("string").alias("d")).withColumn(
+        "h", F.xxhash64("t"))
+    hashes = saved(rows.select("d", "h").distinct(), "labelled-texts")
+    share = max(1, most // max(1, hashes.select("d").distinct().count()))
+    order = Window.partitionBy("d").orderBy("h")
+    chosen = hashes.withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= share).select("d", "h")
+    found = rows.join(F.broadcast(chosen), ["d", "h"]).groupBy("d", "h").agg(F.min("t").alias("t"))
+    return found.orderBy("d", "h").select("t", "d").collect()
+
+
 def fit_domains(texts: list[str], domains: list[str]) -> tuple[list[str], np.ndarray]:
     """Domain names and a table of log word probabilities, one row per hash bucket."""
     names, buckets = sorted(set(domains)), Buckets()
@@ -97,18 +113,19 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, *, weights: dict[str, flo
                  key: str = "doc_id", domain: str = "domain") -> DataFrame:
     """``docs`` with _domain (the likeliest), _tokens (words), _rate and _copies.
 
-    ``labelled`` has text and ``domain``; at most ``max_labelled`` rows, in hash order, teach the
-    classifier. ``weights`` are the target shares of the domains; without them the shares of
-    today's tokens are evened out by ``power``. ``_copies`` rounds the rate up or down by a hash
+    ``labelled`` has text and ``domain``; about ``max_labelled`` distinct texts, evenly from all
+    domains, teach the classifier. ``weights`` are the target shares of the domains, each of which
+    needs a labelled text; without them the shares of today's tokens are evened out by ``power``. ``_copies`` rounds the rate up or down by a hash
     of the row, so totals hold on average. Null and empty texts have no tokens and belong to all
     domains alike; repeated rows get the same rate; null labels teach nothing. Without labels
     every rate is 1. An empty table gives an empty result. Names starting with an underscore are
     reserved."""
     ship_package(docs.sparkSession)
-    sample = (labelled.where(F.col(text).isNotNull() & F.col(domain).isNotNull())
-              .select(F.col(text).alias("t"), F.col(domain).cast("string").alias("d"))
-              .orderBy(F.xxhash64("t", "d"), "d").limit(max_labelled).toArrow())
-    names, table = fit_domains(sample.column(0).to_pylist(), sample.column(1).to_pylist())
+    sample = teaching_texts(labelled, max_labelled, text, domain)
+    names, table = fit_domains([r.t for r in sample], [r.d for r in sample])
+    unknown = sorted(d for d, w in (weights or {}).items() if w > 0 and d not in names)
+    if unknown:
+        raise ValueError(f"no labelled text for the weighted domains {unknown}")
     body = F.coalesce(F.col(text), F.lit(""))
     judged = docs.withColumns({
         "_tokens": F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),

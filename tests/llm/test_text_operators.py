@@ -266,6 +266,17 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix(docs, docs, lowest=1.0).select("doc_id").distinct().count() == 601
 
 
+def test_mixing_knows_rare_domains(spark):
+    rows = [(i, f"a{i} a{i % 40} common", "a") for i in range(400)]
+    docs = spark.createDataFrame([*rows, (900, "rare b1 b2 b3", "b")],
+                                 "doc_id long, text string, domain string")
+    rated = mixing.mixing_rates(docs, docs, max_labelled=4)
+    assert [r._domain for r in rated.where("doc_id = 900").collect()] == ["b"]
+    assert len(rated.first()._posterior) == 2
+    with pytest.raises(ValueError, match="'c'"):
+        mixing.mixing_rates(docs, docs, weights={"a": 1, "c": 1})
+
+
 @pytest.mark.parametrize("run", [
     lambda d: quality.quality_rules(d, d), lambda d: sharding.shard_records(d, 3),
     exact.exact_copies, exact.drop_exact_copies, near.near_copies, packing.pack_documents,
