@@ -94,16 +94,24 @@ def shard_records(docs: DataFrame, shards: int, *, text: str = "text", key: str
 
     A record's size is its text's UTF-8 bytes plus 8. Its virtual slot comes from key and
     content, so repeated keys and null keys spread as long as their texts differ, and rows that
-    are equal throughout spread by a row number. Null text counts as empty. An empty table
+    are equal throughout spread by their number among equals. Null text counts as empty. An empty table
     gives an empty result. Returns key, size, text_crc32, virtual_slot, shard, slot and the
     map's version; other input columns are not carried."""
     body = F.coalesce(F.col(text), F.lit(""))
     records = docs.select(
         F.col(key), (F.octet_length(body) + 8).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"))
-    records = (records.withColumn("_order", F.struct(key, "text_crc32", "size"))
-               .withColumn("virtual_slot", F.pmod(F.xxhash64(key, "text_crc32"),
-                                                  F.lit(SLOTS)).cast("int")))
+    # Equal rows are counted and written out again by the thousand, so that no task holds them all.
+    last = F.least(F.col("_n"), (F.col("_part") + 1) * 1000) - 1
+    records = (records.groupBy(*records.columns).agg(F.count("*").alias("_n"))
+               .withColumn("_part", F.explode(F.expr("sequence(0L, (_n - 1) div 1000)")))
+               .repartition(key, "text_crc32", "_part")
+               .withColumn("_copy", F.explode(F.sequence(F.col("_part") * 1000, last)))
+               .drop("_n", "_part"))
+    place = F.when(F.col("_copy") == 0, F.xxhash64(key, "text_crc32")).otherwise(
+        F.xxhash64(key, "text_crc32", "_copy"))
+    records = (records.withColumn("_order", F.struct(key, "text_crc32", "size", "_copy"))
+               .withColumn("virtual_slot", F.pmod(place, F.lit(SLOTS)).cast("int")).drop("_copy"))
     records = saved(records, "shard-records")
     slot_map = saved(first_map(slot_sizes(records), shards), "slot-map")
     return place_records(records, slot_map)

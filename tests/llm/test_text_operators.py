@@ -87,6 +87,15 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) < 0.01 * max(sizes.values())
 
 
+def test_equal_rows_spread_over_shards(spark):
+    docs = spark.createDataFrame([(None, None)] * 3000 + [(i, "") for i in range(2000)],
+                                 "doc_id long, text string")
+    rows = sharding.shard_records(docs, 5).collect()
+    held = [sorted(r.slot for r in rows if r.shard == s) for s in range(5)]
+    assert sum(map(len, held)) == 5000 and max(map(len, held)) - min(map(len, held)) < 20
+    assert all(x == list(range(len(x))) for x in held)
+
+
 def test_new_shards_move_only_their_share(spark):
     sizes = spark.range(1000).selectExpr("cast(id as int) virtual_slot", "100 + id % 7 as bytes",
                                          "1L as rows")
