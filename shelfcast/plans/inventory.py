@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import policy as P
 from shelfcast.operators import inventory as inv
+from shelfcast.operators.budget import orders_in_budget
 from shelfcast.operators.inventory import (apply_policy, current_stock_table,
                                            default_settings_for, effective_settings,
                                            recommendations, stock_by_sku)
@@ -17,7 +18,7 @@ from shelfcast.operators.merge import merge_latest
 from shelfcast.plans import sqltext
 from shelfcast.plans.demand import daily_demand, demand_rows
 from shelfcast.session import job_dir
-from shelfcast.sources.files import write_csv, write_table
+from shelfcast.sources.files import saved, write_csv, write_table
 from shelfcast.sources.tables import read_table
 
 
@@ -326,6 +327,19 @@ UPSERT_CURRENT_STOCK_SQL = "WITH " + sqltext.CURRENT_STOCK + """
 SELECT store_code, sku, on_hand, counted_at, count_id FROM current_stock"""
 
 
+def order_plan_in_budget(spark: SparkSession, tables_dir: str, budget: float | None = None
+                         ) -> DataFrame:
+    """Order quantities of all products due for reorder that together fit one purchasing budget at
+    the lowest yearly ordering and holding cost. Without ``budget`` it is half of what the economic
+    order quantities cost. Products without a unit cost get null and stay outside the budget."""
+    costs = read_table(spark, tables_dir, "product_catalog").select("sku", "unit_cost")
+    due = inventory_policy_of(spark, tables_dir).where(F.col("status").isin("critical", "replenish"))
+    orders = saved(due.select("sku", "eoq", "holding_cost").join(costs, "sku", "left"), "orders-due")
+    return orders_in_budget(orders, budget).select(
+        "sku", "eoq", "unit_cost", "order_units",
+        (F.col("unit_cost") * F.col("order_units")).alias("order_cost"))
+
+
 def reorder_due_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replenishment due per sales area: the (store, product) pairs whose counted stock is
     below the reorder point (status critical or replenish), how many are critical, and the

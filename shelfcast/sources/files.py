@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.text import MISSING_TOKENS, null_missing_tokens
+from shelfcast.session import job_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -26,6 +27,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh job folder and read back, so that several later steps
+    neither recompute it nor depend on the executors that made it."""
+    path = write_table(df, job_dir(df.sparkSession, job))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Before a partitioned write, rebalance on the partition columns: each value's rows meet
     in few tasks (files per value stay few instead of one per task), small values are

@@ -73,6 +73,15 @@ STOCK_COUNTS = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+RECEIPTS = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("store_code", T.StringType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("ordered_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("units", T.IntegerType()),
+])
+
 SCHEMAS = {
     "demand_lines": DEMAND_LINES,
     "sales_upload": SALES_UPLOAD,
@@ -80,6 +89,7 @@ SCHEMAS = {
     "store_directory": STORE_DIRECTORY,
     "replenishment_settings": REPLENISHMENT_SETTINGS,
     "stock_counts": STOCK_COUNTS,
+    "receipts": RECEIPTS,
 }
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("demand_lines", "sales_upload", "product_catalog", "store_directory",
-          "replenishment_settings", "stock_counts")
+          "replenishment_settings", "stock_counts", "receipts")
 
 
 def data_dir(name: str) -> str:

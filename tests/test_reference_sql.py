@@ -16,7 +16,8 @@ MODULES = ["shelfcast.plans.demand", "shelfcast.plans.explore", "shelfcast.plans
            "shelfcast.plans.insights", "shelfcast.plans.features", "shelfcast.plans.forecast",
            "shelfcast.plans.feed", "shelfcast.plans.upload", "shelfcast.streaming.demand",
            "shelfcast.streaming.stock", "shelfcast.plans.planning",
-           "shelfcast.plans.stock_moves"]
+           "shelfcast.plans.stock_moves", "shelfcast.plans.shelves", "shelfcast.plans.settings",
+           "shelfcast.plans.pricing"]
 
 
 def jobs_with_sql():
@@ -36,5 +37,6 @@ def jobs_with_sql():
 def test_job_matches_reference_sql(spark, job, sql, dataset):
     tables = data_dir(dataset)
     got = job(spark, tables)
-    want = duck_for(tables).execute(sql).fetchall()
-    assert_same_rows(got.collect(), want)
+    want = duck_for(tables).execute(sql)
+    assert got.columns == [column[0] for column in want.description]
+    assert_same_rows(got.collect(), want.fetchall())
