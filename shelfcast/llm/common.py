@@ -42,11 +42,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str,
     return dealt.join(every, [key, "_part"], how).drop("_part")
 
 
-def with_results(df: DataFrame, results: list[str], keep: list[str]) -> DataFrame:
-    """The input's own columns, without any that a result column replaces, then the results."""
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with its columns renamed c0, c1 and so on, so that no name of an input column can
+    clash with a working column or needs quoting."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+
+def renamed(df: DataFrame, names: list[str], results: list[str] = ()) -> DataFrame:
+    """:func:`numbered` columns under their old names, then the result columns, which replace input
+    columns of the same name."""
     taken = {c.lower() for c in results}
-    return df.select(*[df[f"`{c}`"] for c in keep if c.lower() not in taken],
-                     *[df[c] for c in results])
+    return df.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names) if c.lower() not in taken],
+                     *results)
 
 
 def shares(batches, rows: int = 512):

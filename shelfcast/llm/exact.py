@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bloom import might_hold, two_pass_filters
-from shelfcast.llm.common import join_groups, read, saved
+from shelfcast.llm.common import join_groups, numbered, read, renamed, saved
 from shelfcast.workers import ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,12 +57,14 @@ def drop_exact_copies(docs: DataFrame, *, text: str = "text", key: str = "doc_id
 
     Each task first keeps only its own last row of every repeated text, so at most one text per
     group and task shuffles."""
+    names = docs.columns
+    docs, text, key = numbered(docs), f"c{names.index(text)}", f"c{names.index(key)}"
     rows = docs.withColumn("_digest", text_digest(F.col(text)))
     digests = saved(rows.select("_digest"), "text-digests")
     once, maybe = split_repeated(rows, digests)
     last = maybe.groupBy("_digest").agg(F.max_by(
         F.struct(*docs.columns), F.struct(F.col(key), F.col(text))).alias("_row"))
-    return once.drop("_digest").unionByName(last.select("_row.*"))
+    return renamed(once.drop("_digest").unionByName(last.select("_row.*")), names)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read, saved
+from shelfcast.llm.common import numbered, read, renamed, saved
 from shelfcast.workers import ship_package
 
 BUCKETS = 1 << 15
+RESULTS = ["_domain", "_tokens", "_posterior", "_rate", "_copies"]
 
 
 class Buckets(dict):
@@ -107,33 +108,26 @@ def fitted_rates(members: DataFrame, targets: list[float], lowest: float, rounds
     return rate
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, *, weights: dict[str, float] | None = None,
-                 power: float = 0.7, lowest: float = 0.0, max_labelled: int = 4000,
-                 evidence: int = 20, rounds: int = 40, close: float = 0.001, text: str = "text",
-                 key: str = "doc_id", domain: str = "domain") -> DataFrame:
-    """``docs`` with _domain (the likeliest), _tokens (words), _rate and _copies.
-
-    ``labelled`` has text and ``domain``; about ``max_labelled`` distinct texts, evenly from all
-    domains, teach the classifier. ``weights`` are the target shares of the domains, each of which
-    needs a labelled text; without them the shares of today's tokens are evened out by ``power``. ``_copies`` rounds the rate up or down by a hash
-    of the row, so totals hold on average. Null and empty texts have no tokens and belong to all
-    domains alike; repeated rows get the same rate; null labels teach nothing. Without labels
-    every rate is 1. An empty table gives an empty result. Names starting with an underscore are
-    reserved."""
+def rated(docs: DataFrame, labelled: DataFrame, *, weights: dict[str, float] | None = None,
+          power: float = 0.7, lowest: float = 0.0, max_labelled: int = 4000, evidence: int = 20,
+          rounds: int = 40, close: float = 0.001, text: str = "text", key: str = "doc_id",
+          domain: str = "domain") -> DataFrame:
+    """Numbered columns of ``docs`` and the result columns of :func:`mixing_rates`."""
     ship_package(docs.sparkSession)
     sample = teaching_texts(labelled, max_labelled, text, domain)
     names, table = fit_domains([r.t for r in sample], [r.d for r in sample])
     unknown = sorted(d for d, w in (weights or {}).items() if w > 0 and d not in names)
     if unknown:
         raise ValueError(f"no labelled text for the weighted domains {unknown}")
+    text, key = f"c{docs.columns.index(text)}", f"c{docs.columns.index(key)}"
+    docs = numbered(docs)
     body = F.coalesce(F.col(text), F.lit(""))
     judged = docs.withColumns({
         "_tokens": F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
-        "_posterior": domain_posteriors(docs, table, F.col(text), evidence)})
+        "posterior": domain_posteriors(docs, table, F.col(text), evidence)})
     rate = F.lit(1.0)
     if names:
-        members = saved(judged.select(F.col("_tokens").alias("tokens"),
-                                      F.col("_posterior").alias("posterior")), "memberships")
+        members = saved(judged.select(F.col("_tokens").alias("tokens"), "posterior"), "memberships")
         now = members.agg(*[F.coalesce(F.sum(F.col("tokens") * F.get("posterior", F.lit(d))),
                                        F.lit(0.0)) for d in range(len(names))]).first()
         goal = softened_targets(list(now), power) if weights is None else [
@@ -142,17 +136,30 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, *, weights: dict[str, flo
     likeliest = F.get(F.array(*map(F.lit, names or ["none"])),
                       F.array_position("posterior", F.array_max("posterior")).cast("int") - 1)
     chance = F.pmod(F.xxhash64(F.col(key), F.length(body)), F.lit(1 << 20)) / (1 << 20)
-    return (judged.withColumnRenamed("_posterior", "posterior")
-            .withColumn("_domain", likeliest).withColumn("_rate", rate)
+    return (judged.withColumn("_domain", likeliest).withColumn("_rate", rate)
             .withColumn("_copies", F.floor(F.col("_rate") + chance).cast("int"))
             .withColumnRenamed("posterior", "_posterior"))
 
 
+def mixing_rates(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
+    """``docs`` with _domain (the likeliest), _tokens (words), _posterior, _rate and _copies.
+
+    ``labelled`` has text and ``domain``; about ``max_labelled`` distinct texts, evenly from all
+    domains, teach the classifier. ``weights`` are the target shares of the domains, each of which
+    needs a labelled text; without them the shares of today's tokens are evened out by ``power``.
+    ``_copies`` rounds the rate up or down by a hash of the row, so totals hold on average. Null and
+    empty texts have no tokens and belong to all domains alike; texts of any length are judged
+    whole; repeated rows get the same rate; null labels teach nothing. Without labels every rate is
+    1. An empty table gives an empty result. Input columns named like a result column are
+    replaced. See :func:`rated` for all options."""
+    return renamed(rated(docs, labelled, **options), docs.columns, RESULTS)
+
+
 def mix(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
     """``docs`` with every document as often as its rate says, columns unchanged."""
-    rated = mixing_rates(docs, labelled, **options)
-    return (rated.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(docs.columns))
+    copies = rated(docs, labelled, **options).where("_copies > 0").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return renamed(copies, docs.columns)
 
 
 def languages(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.llm.bloom import holds, places, two_pass_filters
-from shelfcast.llm.common import join_groups, read, saved, shares
+from shelfcast.llm.common import join_groups, numbered, read, renamed, saved, shares
 from shelfcast.llm.components import components
 from shelfcast.workers import ship_package
 
@@ -285,13 +285,16 @@ def near_copies(docs: DataFrame, *, similarity: float = 0.75, size: int = 64, le
                     F.col("key").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def drop_near_copies(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
+def drop_near_copies(docs: DataFrame, *, text: str = "text", key: str = "doc_id", **options
+                     ) -> DataFrame:
     """``docs`` without the documents that :func:`near_copies` drops, columns unchanged.
 
     Rows without a key cannot be told apart by it and always stay."""
-    verdict = saved(near_copies(docs, key=key, **options), "near-copies")
-    dropped = verdict.where("not kept").select(F.col(key)).distinct()
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    names = docs.columns
+    docs, text, key = numbered(docs), f"c{names.index(text)}", f"c{names.index(key)}"
+    verdict = saved(near_copies(docs, text=text, key=key, **options), "near-copies")
+    dropped = verdict.where("not kept").select(key).distinct()
+    return renamed(docs.join(dropped, key, "left_anti"), names)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,33 +4,40 @@ Each document's words and word pairs are hashed into a fixed number of buckets.
 multinomial over the buckets is counted from all distinct texts, another from trusted ones. A
 document's score is the mean log ratio of the two over its own n-grams, so long and short
 texts compare; documents under a fixed score are rejected. A text never counts in the numbers
-that judge it, else every text would speak against itself unless it is trusted. Everything runs
-as column expressions inside the JVM."""
+that judge it, else every text would speak against itself unless it is trusted: texts fall into
+folds by their hash, and each fold is judged by the counts of the others. Everything runs as
+column expressions inside the JVM."""
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read, with_results, words_of
+from shelfcast.llm.common import numbered, read, renamed, saved, words_of
 
 RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
            "base_failed", "score", "kept"]
+FOLDS = 4
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_repeat_words``: how many of ``_words`` lie in a three-word window that
     occurs at least twice in the text.
 
-    Windows are compared by 64-bit hash. Sorting (hash, position) puts equal windows side by
-    side; the covered words are then counted over the sorted positions. Each step is a column
-    of its own, because an expression used inside a lambda would run again for every element."""
+    Windows are compared by 64-bit hash. Where all differ, as in most texts, that is all. Otherwise
+    sorting (hash, position) puts equal windows side by side, and the covered words are counted over
+    the sorted positions. Each step is a column of its own, because an expression used inside a
+    lambda would run again for every element."""
     return (
-        docs.withColumn("_ranked", F.sort_array(F.transform(
+        docs.withColumn("_windows", F.transform(
             F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-            lambda w, i: F.struct(
-                F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"),
-                i.alias("at")))))
+            lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))))
+        .withColumn("_ranked", F.when(
+            F.size(F.array_distinct("_windows")) < F.size("_windows"),
+            F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("at")))))
+            .otherwise(F.array().cast("array<struct<h:bigint,at:int>>")))
         .withColumn("_at", F.sort_array(F.transform(F.filter(
             "_ranked", lambda x, i: F.coalesce(F.get("_ranked", i + 1)["h"] == x["h"], F.lit(False))
             | F.coalesce(F.get("_ranked", i - 1)["h"] == x["h"], F.lit(False))),
@@ -62,67 +69,51 @@ def ngram_buckets(words: Column, buckets: int) -> Column:
     return F.concat(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets))), pairs)
 
 
-def with_trust(docs: DataFrame, trusted: DataFrame, max_trusted: int, text: str,
-               key: str) -> DataFrame:
-    """``docs`` with ``_same``, the number of documents with the same text, and ``_trusted``, 1 if
-    any of them is trusted and else 0.
-
-    At most ``max_trusted`` document ids are used, taken in hash order, so the id set has a proven
-    bound and is broadcast. Only texts that occur again need a join."""
-    ids = (trusted.select(F.col(key).alias("_trusted_id")).where("_trusted_id is not null")
-           .distinct().orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(max_trusted))
+def hashed(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with two hashes of the text, which tell texts apart, and its fold."""
     body = F.coalesce(F.col(text), F.lit(""))
-    marked = (docs.withColumns({"_h1": F.xxhash64(body), "_h2": F.xxhash64(body, F.lit(1))})
-              .join(F.broadcast(ids), F.col(key) == F.col("_trusted_id"), "left")
-              .withColumn("_own", F.col("_trusted_id").isNotNull().cast("int")))
-    again = (marked.groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.max("_own").alias("_any"))
-             .where("_n > 1"))
-    return (marked.join(again, ["_h1", "_h2"], "left")
-            .withColumn("_same", F.coalesce("_n", F.lit(1)))
-            .withColumn("_trusted", F.coalesce("_any", "_own")))
-
-
-def bucket_counts(docs: DataFrame, buckets: int, text: str = "text") -> tuple[list, list]:
-    """How often each bucket occurs in all distinct texts and in the trusted ones."""
-    grams = (docs.withColumn("_words", words_of(F.col(text)))
-             .select("_trusted", (1 / F.col("_same")).alias("part"),
-                     F.explode(ngram_buckets(F.col("_words"), buckets)).alias("bucket")))
-    raw, good = [0.0] * buckets, [0.0] * buckets
-    for row in grams.groupBy("bucket").agg(F.sum("part").alias("raw"), F.sum(
-            F.col("part") * F.col("_trusted")).alias("good")).collect():
-        raw[row.bucket], good[row.bucket] = row.raw, row.good
-    return raw, good
-
-
-def scored(docs: DataFrame, raw: list, good: list, prior: float) -> DataFrame:
-    """``docs`` with ``score``, from the buckets ``_grams`` of each text.
-
-    ``prior`` pseudo-counts in the proportions of all texts pull buckets with little evidence
-    towards a ratio of one. The counts go into the plan as constants, a fixed number."""
-    def constant(numbers):
-        return F.split(F.lit(",".join(f"{x:.6g}" if x % 1 else str(int(x)) for x in numbers)),
-                       ",").cast("array<double>")
-
-    every, trusted = constant(raw), constant(good)
-    size = F.size("_grams")
-
-    def ratio(start, i):
-        bucket = F.get("_sorted", start)
-        own = F.coalesce(F.get("_starts", i + 1), size) - start
-        return own * F.log(
-            (F.greatest(F.get(trusted, bucket) - own * F.col("_trusted"), F.lit(0.0))
-             + prior * F.col("_share"))
-            / ((F.greatest(F.get(every, bucket) - own, F.lit(0.0)) + prior) * F.col("_share")))
-
-    return (docs.withColumn("_sorted", F.sort_array(F.transform("_grams", lambda b: b.cast("int"))))
-            .withColumn("_starts", F.filter(
-                F.transform("_sorted", lambda b, i: F.when(
-                    (i == 0) | (F.get("_sorted", i - 1) != b), i)), lambda i: i.isNotNull()))
-            .withColumn("_share", (F.lit(float(sum(good))) - size * F.col("_trusted"))
-                        / F.greatest(F.lit(float(sum(raw))) - size, F.lit(1.0)))
-            .withColumn("score", F.when((size > 0) & (F.col("_share") > 1e-9), F.aggregate(
-                F.transform("_starts", ratio), F.lit(0.0), lambda total, x: total + x) / size)
-                .otherwise(F.lit(0.0))))
+    return docs.withColumns({"_h1": F.xxhash64(body), "_h2": F.xxhash64(body, F.lit(1))}).withColumn(
+        "_fold", F.pmod("_h2", F.lit(FOLDS)).cast("int"))
+
+
+def trusted_texts(docs: DataFrame, trusted: DataFrame, most: int, text: str, key: str) -> DataFrame:
+    """Hashes of the texts of trusted documents (``_id``). At most ``most`` ids are used, taken in hash
+    order, so they can be broadcast; the texts are stored, which tells later joins their size."""
+    ids = (trusted.where("_id is not null").distinct()
+           .orderBy(F.xxhash64("_id"), "_id").limit(most))
+    known = docs.join(F.broadcast(ids), F.col(key) == F.col("_id"))
+    return saved(hashed(known, text).select("_h1", "_h2").distinct(), "trusted-texts")
+
+
+def bucket_counts(docs: DataFrame, trusted: DataFrame, buckets: int, text: str) -> list[list[list]]:
+    """For all distinct texts and for the trusted ones among them: how often each bucket occurs, by
+    fold. Equal texts meet within tasks first, so a text with many copies is no burden."""
+    texts = (hashed(docs.select(text), text).groupBy("_h1", "_h2").agg(
+        F.first(text).alias("text"), F.first("_fold").alias("fold"))
+        .join(trusted.withColumn("trusted", F.lit(True)), ["_h1", "_h2"], "left"))
+    grams = texts.withColumn("words", words_of(F.col("text"))).select(
+        "fold", "trusted", F.explode(ngram_buckets(F.col("words"), buckets)).alias("bucket"))
+    counts = [[[0] * buckets for _ in range(FOLDS)] for _ in range(2)]
+    here = [F.col("fold") == fold for fold in range(FOLDS)]
+    for row in grams.groupBy("bucket").agg(
+            *[F.count_if(x) for x in here], *[F.count_if(x & F.col("trusted")) for x in here]).collect():
+        for i, n in enumerate(row[1:]):
+            counts[i // FOLDS][i % FOLDS][row.bucket] = n
+    return counts
+
+
+def log_ratios(counts: list[list[list]], prior: float) -> list[float]:
+    """Log ratio of the trusted to all texts' share of each bucket, fold by fold, counted from the
+    other folds. ``prior`` pseudo-counts in the proportions of all texts pull buckets with little
+    evidence towards a ratio of one."""
+    out = []
+    for fold in range(FOLDS):
+        every, good = ([sum(x) for x in zip(*(c for f, c in enumerate(part) if f != fold))]
+                       for part in counts)
+        share = sum(good) / max(sum(every), 1)
+        out += [log((g + prior * share) / ((n + prior) * share)) if share else 0.0
+                for n, g in zip(every, good)]
+    return out
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, *, text: str = "text",
@@ -131,25 +122,33 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, *, text: str = "text",
                   max_trusted: int = 100_000) -> DataFrame:
     """Every document with its base counts, score and verdict.
 
-    ``trusted`` holds the keys of documents known to be good. A document is rejected
+    ``trusted`` has the keys of documents known to be good. A document is rejected
     (``kept`` false) when it has fewer than ``min_words`` words, when more than
     ``max_repeat_pct`` percent of its words lie in repeated three-word windows, or when its
-    score is below ``threshold``. Null text counts as empty and fails; repeated rows are judged
-    alike, each on its own; a null key is never trusted; without any trusted document every
-    score is 0, so only the base rules decide. An empty table gives an empty result. Input
-    columns named like a result column are replaced; names starting with an underscore are
-    reserved."""
-    known = with_trust(docs, trusted, max_trusted, text, key)
-    raw, good = bucket_counts(known, buckets, text)
-    judged = base_counts(known, text).withColumn("_grams", ngram_buckets(F.col("_words"), buckets))
-    judged = (scored(judged, raw, good, prior)
+    score is below ``threshold``. Null text counts as empty and fails; texts of any length are
+    judged whole; repeated rows are judged alike, each on its own; a null key is never trusted;
+    without any trusted document every score is 0, so only the base rules decide. An empty table
+    gives an empty result. Input columns named like a result column are replaced; others stay."""
+    names, trusted = docs.columns, trusted.select(F.col(f"`{key}`").alias("_id"))
+    docs, text, key = numbered(docs), f"c{names.index(text)}", f"c{names.index(key)}"
+    known = trusted_texts(docs, trusted, max_trusted, text, key)
+    ratios = log_ratios(bucket_counts(docs, known, buckets, text), prior)
+    # The ratios go into the plan as constants, a fixed number.
+    table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
+    judged = base_counts(hashed(docs, text), text).withColumn(
+        "_grams", ngram_buckets(F.col("_words"), buckets))
+    judged = (judged.withColumn("_sum", F.aggregate(
+                "_grams", F.lit(0.0), lambda total, b: total + F.get(
+                    table, (F.col("_fold") * buckets + b).cast("int"))))
+              .withColumn("score", F.when(F.size("_grams") > 0, F.col("_sum") / F.size("_grams"))
+                          .otherwise(F.lit(0.0)))
               .withColumn("base_failed", (F.col("n_words") < min_words) | (
                   100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
               # The row number is always there. Being nondeterministic, it keeps a caller's filter
               # on these columns above them; pushed below, it would repeat each array step.
               .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)
                           & (F.monotonically_increasing_id() >= 0)))
-    return with_results(judged, RESULTS, docs.columns)
+    return renamed(judged, names, RESULTS)
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
