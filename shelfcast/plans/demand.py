@@ -21,6 +21,7 @@ from shelfcast.operators.aggregates import series_totals
 from shelfcast.operators.filters import slice_filter
 from shelfcast.operators.versions import latest_per_key
 from shelfcast.plans import sqltext
+from shelfcast.sources.files import saved
 from shelfcast.sources.tables import read_table
 
 
@@ -168,10 +169,22 @@ FROM demand_rows GROUP BY sku HAVING count(*) >= 60"""
 LINE_COLUMNS = ("line_id", "sold_at", "sku", "units_sold")
 
 
+def demand_slice(spark: SparkSession, tables_dir: str, **wanted) -> DataFrame:
+    """Demand rows in a slice (see :func:`slice_filter`).
+
+    Only the current version of a line counts, so all versions of a line must meet. The lines of
+    which any version lies in the slice are found first and stored; with their size known, a short
+    list is broadcast, and just the versions of these lines are shuffled."""
+    feed = read_table(spark, tables_dir, "demand_lines")
+    versions = slice_filter(feed.withColumns({"sku": norm_sku("sku"), "date": utc_date("sold_at")}), **wanted)
+    touched = saved(versions.select("line_id").distinct(), "slice-lines")
+    return slice_filter(demand_rows_of(feed.join(touched, "line_id", "left_semi")), **wanted)
+
+
 def filter_date_range(spark: SparkSession, tables_dir: str, start=dt.date(2023, 3, 1),
                       end=dt.date(2023, 5, 31)) -> DataFrame:
     """Sales lines whose UTC sale date lies in ``[start, end]``, the whole last day included."""
-    return slice_filter(demand_rows(spark, tables_dir), start=start, end=end).select(
+    return demand_slice(spark, tables_dir, start=start, end=end).select(
         *LINE_COLUMNS)
 
 
@@ -182,7 +195,7 @@ WHERE date BETWEEN DATE '2023-03-01' AND DATE '2023-05-31'"""
 
 def filter_product(spark: SparkSession, tables_dir: str, product="SKU-100000") -> DataFrame:
     """Sales lines of one product (canonical code; ``All`` or None keeps everything)."""
-    return slice_filter(demand_rows(spark, tables_dir), product=product).select(*LINE_COLUMNS)
+    return demand_slice(spark, tables_dir, product=product).select(*LINE_COLUMNS)
 
 
 FILTER_PRODUCT_SQL = "WITH " + sqltext.DEMAND_ROWS + """
@@ -192,7 +205,7 @@ SELECT line_id, sold_at, sku, units_sold FROM demand_rows WHERE sku = 'SKU-10000
 def filter_category(spark: SparkSession, tables_dir: str, category="Home & Kitchen"
                     ) -> DataFrame:
     """Sales lines of one category label (``All`` or None keeps everything)."""
-    return slice_filter(demand_rows(spark, tables_dir), category=category).select(*LINE_COLUMNS)
+    return demand_slice(spark, tables_dir, category=category).select(*LINE_COLUMNS)
 
 
 FILTER_CATEGORY_SQL = "WITH " + sqltext.DEMAND_ROWS + f"""
@@ -203,7 +216,7 @@ WHERE {sqltext.title(sqltext.trim('category'))} = 'Home & Kitchen'"""
 def filter_slice(spark: SparkSession, tables_dir: str, start=dt.date(2022, 11, 1),
                  end=dt.date(2023, 1, 31), product="SKU-100000", category="All") -> DataFrame:
     """The combined slice: date range, product and category, each optional, ANDed."""
-    rows = slice_filter(demand_rows(spark, tables_dir), start=start, end=end, product=product,
+    rows = demand_slice(spark, tables_dir, start=start, end=end, product=product,
                         category=category)
     return rows.select("line_id", "sold_at", "sku", "category", "units_sold")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.hierarchy import projected, reconciled
+from shelfcast.operators.seasons import split_seasons
 from shelfcast.operators.segments import level_starts
 from shelfcast.operators.shelf import smoothed_sales
 from shelfcast.plans.demand import daily_demand_of, demand_rows
@@ -48,19 +49,23 @@ def reconciled_forecasts(spark: SparkSession, tables_dir: str, horizon: int = 30
     return reconciled(base.select("sku", "date", "level", "area", "store_code", "base_forecast"), "sku")
 
 
-def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The levels of weekly demand of each product with enough history, and when each began.
-
-    Only whole weeks, Monday to Sunday, count. One row per product holds its days, whose number the
-    calendar bounds, however much it sells."""
-    ship_package(spark)
+def product_days(spark: SparkSession, tables_dir: str, min_lines: int = 60) -> DataFrame:
+    """One row per product with at least ``min_lines`` sales lines: its selling days (as day
+    numbers), their units, and the last day of any product. The calendar bounds a row's size,
+    however much the product sells."""
     rows = demand_rows(spark, tables_dir).groupBy("sku", "date").agg(
         F.sum("units_sold").alias("units"), F.count("*").alias("lines"))
     products = saved(rows.groupBy("sku").agg(
-        F.collect_list(F.unix_date("date")).alias("days"), F.collect_list("units").alias("units"),
+        F.collect_list(F.struct(F.unix_date("date").alias("day"), "units")).alias("sold"),
         F.max("date").alias("last"), F.sum("lines").alias("lines")), "product-days")
-    series = products.withColumn("last", F.unix_date(products.agg(F.max("last")).scalar())).where(
-        "lines >= 60").select("sku", "last", "days", "units")
+    return products.withColumn("last", F.unix_date(products.agg(F.max("last")).scalar())).where(
+        F.col("lines") >= min_lines).select("sku", "last", "sold.day", "sold.units")
+
+
+def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The levels of weekly demand of each product with enough history, and when each began. Only
+    whole weeks, Monday to Sunday, count."""
+    ship_package(spark)
 
     def cut(batches):
         for batch in batches:
@@ -82,4 +87,25 @@ def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.float64())],
                 names=["sku", "first_week", "weeks", "mean_units"])
 
-    return series.mapInArrow(cut, "sku string, first_week date, weeks bigint, mean_units double")
+    return product_days(spark, tables_dir).mapInArrow(
+        cut, "sku string, first_week date, weeks bigint, mean_units double")
+
+
+def seasonal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily demand of each product with enough history as trend, season and rest."""
+    ship_package(spark)
+
+    def split(batches):
+        for batch in batches:
+            for sku, last, days, units in zip(*(c.to_pylist() for c in batch.columns)):
+                first = min(days)
+                daily = np.zeros(last - first + 1, np.int64)
+                daily[np.array(days) - first] = units
+                dates = pa.array(np.arange(first, last + 1, dtype=np.int32)).cast(pa.date32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([sku] * len(daily)), dates, pa.array(daily),
+                     *map(pa.array, split_seasons(daily.astype(float)))],
+                    names=["sku", "date", "units", "trend", "season", "rest"])
+
+    return product_days(spark, tables_dir).mapInArrow(
+        split, "sku string, date date, units bigint, trend double, season double, rest double")

@@ -59,12 +59,14 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             missing_tokens: Sequence[str] | None = MISSING_TOKENS) -> DataFrame:
+             missing_tokens: Sequence[str] | None = MISSING_TOKENS, multi_line: bool = True
+             ) -> DataFrame:
     """Read a headed CSV folder or file. With no schema every column is text. Fields that
     are empty or exactly a missing-value token (case-sensitive, untrimmed) become null;
-    padding and embedded line breaks are kept."""
+    padding and embedded line breaks are kept. Where no value holds a line break, pass
+    ``multi_line=False``: a large file is then read by several tasks instead of one."""
     reader = (spark.read.option("header", True).option("encoding", "UTF-8")
-              .option("multiLine", True).option("escape", '"')
+              .option("multiLine", multi_line).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST"))
     if schema is not None:

@@ -9,8 +9,9 @@ import pytest
 
 from shelfcast.operators.elasticity import leaned_on_group, price_slopes
 from shelfcast.operators.hierarchy import nearest_sums
+from shelfcast.operators.seasons import split_seasons
 from shelfcast.operators.segments import level_starts
-from shelfcast.plans.outlook import demand_level_shifts, reconciled_forecasts
+from shelfcast.plans.outlook import demand_level_shifts, reconciled_forecasts, seasonal_split
 from shelfcast.plans.pricing import price_response
 from tests.conftest import data_dir
 
@@ -123,3 +124,34 @@ def test_response_lies_between(spark):
             assert min(own[r.category]) - 1e-9 <= r.category_response <= max(own[r.category]) + 1e-9
         else:
             assert r.category_response is None and r.response is None
+
+
+@pytest.mark.parametrize("days", [140, 146, 900])
+def test_seasons_ignore_one_odd_day(days):
+    draw = np.random.default_rng(6)
+    steady = np.resize(draw.integers(0, 40, 7).astype(float), days)
+    trend, season, rest = split_seasons(steady)
+    assert np.abs(rest).max() < 1e-9 and np.abs(trend - steady[:7].mean()).max() < 1e-9
+    for day in (0, 3, 70, days - 1):
+        odd = steady.copy()
+        odd[day] += 5000
+        parts = split_seasons(odd)
+        assert np.allclose(parts[0], trend) and np.allclose(parts[1], season)
+        assert parts[2][day] == pytest.approx(5000)
+
+
+def test_seasons_of_short_and_yearly_series():
+    for n in (1, 2, 8, 30):
+        trend, season, rest = split_seasons(np.full(n, 4.0))
+        assert (trend == 4).all() and (season == 0).all() and (rest == 0).all()
+    day = np.arange(1092)
+    year = 20 * np.sin(2 * np.pi * day / 364)
+    trend, season, _ = split_seasons(100 + 0.02 * day + year)
+    assert np.corrcoef(season, year)[0, 1] > 0.98 and np.ptp(trend) < 40
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_parts_add_up(spark, dataset):
+    rows = seasonal_split(spark, data_dir(dataset)).toPandas()
+    assert len(rows) and np.allclose(rows[["trend", "season", "rest"]].sum(axis=1), rows["units"])
+    assert not rows.duplicated(["sku", "date"]).any()

@@ -17,7 +17,7 @@ MODULES = ["shelfcast.plans.demand", "shelfcast.plans.explore", "shelfcast.plans
            "shelfcast.plans.feed", "shelfcast.plans.upload", "shelfcast.streaming.demand",
            "shelfcast.streaming.stock", "shelfcast.plans.planning",
            "shelfcast.plans.stock_moves", "shelfcast.plans.shelves", "shelfcast.plans.settings",
-           "shelfcast.plans.pricing"]
+           "shelfcast.plans.pricing", "shelfcast.plans.stock_book"]
 
 
 def jobs_with_sql():
