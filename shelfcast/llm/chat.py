@@ -5,18 +5,25 @@ once, in depth-first order, with its token ids, the position of its first token
 conversation through it, and the intervals of the stream that its tokens may attend to: its
 ancestors. So a shared opening is stored and trained on once.
 
+The tree is never built as such. Sorted by their turns' hashes, conversations with a common
+beginning are neighbours, and each adds only the turns that it does not share with the one before
+it. All work and storage is in proportion to the number of turns.
+
 A turn is written with control strings around role and text. Those strings begin with "<|" and a
 letter; inside roles and texts every "<|" gets a second bar, which reading takes away again."""
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfcast.llm.common import saved, shares
+from shelfcast.llm.common import join_groups, saved, shares
 from shelfcast.workers import ship_package
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
@@ -30,6 +37,17 @@ def unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("<||"), F.lit("<|"))
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(rules: str):
+    """The tokenizer of a worker process. Loading it anew for every task would take its memory
+    many times over."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(rules)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def byte_tokenizer(spark: SparkSession, path: str | None = None):
     """For tasks: a byte-level tokenizer that treats special strings as text. ``path`` defaults
     to byte_bpe_50k.json in the folder TOKENIZER_DIR; its content is broadcast."""
@@ -39,23 +57,66 @@ def byte_tokenizer(spark: SparkSession, path: str | None = None):
         rules = spark.sparkContext.broadcast(f.read())
 
     def load():
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(rules.value)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        from shelfcast.llm.chat import tokenizer_of
+        return tokenizer_of(rules.value)
 
     return load
 
 
 def paths(turns: DataFrame) -> DataFrame:
     """conv_id, turns in order and ``path``: for each turn the hash of all turns up to it."""
+    ship_package(turns.sparkSession)
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
-    return (turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
-            .withColumn("path", F.aggregate(
-                "turns", F.array().cast("array<string>"), lambda path, t: F.concat(path, F.array(
-                    F.md5(F.to_json(F.struct(F.coalesce(F.get(path, F.size(path) - 1), F.lit("")),
-                                             t["role"], t["text"]))))))))
+    talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
+
+    def chain(batches):
+        for batch in shares(batches, 128):
+            found = []
+            for talk in batch.column(1).to_pylist():
+                last, path = "", []
+                for turn in talk:
+                    role = turn["role"].encode()
+                    last = blake2b(b"%s %d %s%s" % (last.encode(), len(role), role, turn["text"].encode()),
+                                   digest_size=16).hexdigest()
+                    path.append(last)
+                found.append(path)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.string()))],
+                                             names=["conv_id", "turns", "path"])
+
+    return talks.mapInArrow(chain, T.StructType(
+        [*talks.schema.fields, T.StructField("path", T.ArrayType(T.StringType()))]))
+
+
+def new_turns(talks: DataFrame) -> DataFrame:
+    """Each different conversation once, in the order of ``path`` (columns part and place): its path,
+    how many of its turns are ``shared`` with the one before it, and the other turns."""
+    different = talks.groupBy(F.element_at("path", -1).alias("leaf")).agg(
+        F.first("path").alias("path"), F.first("turns").alias("turns"))
+    ordered = saved(different.drop("leaf").repartitionByRange("path").sortWithinPartitions("path")
+                    .withColumn("part", F.spark_partition_id()), "ordered-conversations")
+    # The first conversation of a part follows the last one of the part before: one row per part.
+    ends = ordered.groupBy("part").agg(F.max("path").alias("last")).select(
+        "part", F.lag("last").over(Window.partitionBy().orderBy("part")).alias("last"))
+    order = Window.partitionBy("part").orderBy("path")
+    before = F.coalesce("before", "last", F.array().cast("array<string>"))
+    return (ordered.withColumns({"place": F.row_number().over(order), "before": F.lag("path").over(order)})
+            .join(F.broadcast(ends), "part")
+            # A hash stands for all turns up to it, so equal hashes are equal beginnings.
+            .withColumn("shared", F.size(F.array_intersect("path", before)))
+            .select("part", "place", "path", "shared", F.slice(
+                "turns", F.col("shared") + 1, F.size("path")).alias("turns")))
+
+
+def merged(spans: Column) -> Column:
+    """Intervals in order, joined where they touch."""
+    return F.aggregate(
+        spans, F.array().cast("array<struct<start:bigint,end:bigint>>"),
+        lambda done, x: F.when(
+            F.get(done, F.size(done) - 1)["end"] == x["start"],
+            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
+                F.get(done, F.size(done) - 1)["start"].alias("start"), x["end"].alias("end")))))
+        .otherwise(F.concat(done, F.array(x))))
 
 
 def prefix_tree(turns: DataFrame, *, tokenizer: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -65,67 +126,62 @@ def prefix_tree(turns: DataFrame, *, tokenizer: str | None = None) -> tuple[Data
     (the tokens of an assistant's text within ``ids``, else both 0), at (first token in the
     stream), position and attends (intervals of the stream, merged where they touch). Turns sort
     by number, then role and text; null numbers come first; null role and text are empty;
-    repeated rows are turns of their own; rows with a null conv_id make up one conversation. An
-    empty table gives empty results; other columns are ignored."""
+    repeated rows are turns of their own; rows with a null conv_id make up one conversation. Texts
+    may be long, but a conversation must fit a row. An empty table gives empty results; other
+    columns are ignored."""
     load = byte_tokenizer(turns.sparkSession, tokenizer)
     talks = saved(paths(turns), "conversation-paths")
-    steps = talks.select("path", F.posexplode("turns").alias("depth", "said"))
-    nodes = (steps.select(F.get("path", F.col("depth")).alias("node"), "depth",
-                          F.slice("path", F.lit(1), F.col("depth") + 1).alias("way"),
-                          F.col("said.role").alias("role"), F.col("said.text").alias("text"))
-             .groupBy("node").agg(*[F.first(c).alias(c) for c in ("depth", "way", "role", "text")]))
-    written = nodes.select(
-        "node", "depth", "way", F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(SAYS)).alias("before"),
-        escaped(F.col("text")).alias("text"), (F.col("role") == "assistant").alias("learn"))
+    added = saved(new_turns(talks), "new-turns")
+    written = added.select("part", "place", F.posexplode("turns").alias("i", "said"), "path", "shared").select(
+        "part", "place", (F.col("shared") + F.col("i")).alias("depth"),
+        F.get("path", F.col("shared") + F.col("i")).alias("node"),
+        F.concat(F.lit(TURN), escaped(F.col("said.role")), F.lit(SAYS)).alias("before"),
+        escaped(F.col("said.text")).alias("text"), (F.col("said.role") == "assistant").alias("learn"))
 
     def encode(batches):
         tokenizer = load()
         end = tokenizer.encode(END, add_special_tokens=False).ids
-        for batch in shares(batches):
+        for batch in shares(batches, 128):
             before, texts = ([x.ids for x in tokenizer.encode_batch_fast(
-                batch.column(i).to_pylist(), add_special_tokens=False)] for i in (3, 4))
-            learn = batch.column(5).to_pylist()
+                batch.column(i).to_pylist(), add_special_tokens=False)] for i in (4, 5))
+            learn = batch.column(6).to_pylist()
             yield pa.RecordBatch.from_arrays([
-                *batch.columns[:3],
+                *batch.columns[:4],
                 pa.array([a + b + end for a, b in zip(before, texts)], pa.list_(pa.int32())),
                 pa.array([len(a) * x for a, x in zip(before, learn)], pa.int32()),
                 pa.array([(len(a) + len(b)) * x for a, b, x in zip(before, texts, learn)],
                          pa.int32())],
-                names=["node", "depth", "way", "ids", "loss_start", "loss_end"])
-
-    ordered = saved(written.mapInArrow(encode, "node string, depth int, way array<string>, "
-                                       "ids array<int>, loss_start int, loss_end int")
-                    .repartitionByRange("way").sortWithinPartitions("way")
-                    .withColumn("part", F.spark_partition_id()), "tree-tokens")
-    # A path sorts right after the path it extends, which makes this order depth-first. Offsets
-    # add up within each partition, then over the partitions' totals.
-    inside = Window.partitionBy("part").orderBy("way").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    size = F.size("ids").cast("long")
-    bases = ordered.groupBy("part").agg(F.sum(size).alias("tokens")).select(
-        "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    spots = saved(ordered.select("part", "node", "depth", "way", size.alias("tokens"))
-                  .withColumn("inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
+                names=["part", "place", "depth", "node", "ids", "loss_start", "loss_end"])
+
+    tokens = saved(written.mapInArrow(encode, "part int, place int, depth int, node string, "
+                                      "ids array<int>, loss_start int, loss_end int"), "tree-tokens")
+    # Offsets add up within each part, then over the parts' totals.
+    inside = Window.partitionBy("part").orderBy("place", "depth").rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sized = tokens.select("part", "place", "depth", "node", F.size("ids").cast("long").alias("tokens"))
+    bases = sized.groupBy("part").agg(F.sum("tokens").alias("tokens")).select(
+        "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
+    spots = saved(sized.withColumn("inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
                   .join(F.broadcast(bases), "part")
-                  .select("node", "depth", "way", "tokens", (F.col("inside") + F.col("base")).alias("at")),
-                  "tree-offsets")
-    above = (spots.where("depth > 0").select(
-        "node", F.explode(F.slice("way", F.lit(1), F.col("depth"))).alias("parent"))
-        .join(spots.select(F.col("node").alias("parent"), "at", "tokens"), "parent")
-        .groupBy("node").agg(F.sum("tokens").alias("position"),
-                             F.sort_array(F.collect_list(F.struct(
-                                 F.col("at").alias("start"),
-                                 (F.col("at") + F.col("tokens")).alias("end")))).alias("spans")))
-    merged = F.aggregate(
-        "spans", F.array().cast("array<struct<start:bigint,end:bigint>>"),
-        lambda done, x: F.when(
-            F.get(done, F.size(done) - 1)["end"] == x["start"],
-            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
-                F.get(done, F.size(done) - 1)["start"].alias("start"), x["end"].alias("end")))))
-        .otherwise(F.concat(done, F.array(x))))
-    stream = (ordered.drop("way", "part").join(spots.select("node", "at"), "node")
-              .join(above.withColumn("attends", merged).drop("spans"), "node", "left")
-              .withColumn("position", F.coalesce("position", F.lit(0)))
+                  .withColumn("at", F.col("inside") + F.col("base"))
+                  .withColumn("begin", F.min("at").over(Window.partitionBy("part", "place")))
+                  .drop("inside", "base"), "tree-offsets")
+    # What a conversation shares lies elsewhere in the stream; what it adds is in one piece.
+    shared = added.where(F.size("turns") > 0).select(
+        "part", "place", F.explode(F.slice("path", F.lit(1), F.col("shared"))).alias("node"))
+    above = (join_groups(shared, spots.select("node", "at", "tokens"), "node", "place")
+             .groupBy("part", "place").agg(F.sum("tokens").alias("above"), F.sort_array(F.collect_list(
+                 F.struct(F.col("at").alias("start"), (F.col("at") + F.col("tokens")).alias("end"))))
+                 .alias("spans")).withColumn("spans", merged(F.col("spans"))))
+    own = F.when(F.col("at") > F.col("begin"), F.array(F.struct(
+        F.col("begin").alias("start"), F.col("at").alias("end")))).otherwise(F.array())
+    stream = (tokens.join(spots.drop("node", "tokens"), ["part", "place", "depth"])
+              .join(above, ["part", "place"], "left")
+              .withColumn("position", F.coalesce("above", F.lit(0)) + F.col("at") - F.col("begin"))
+              .withColumn("spans", F.concat(F.coalesce("spans", F.array()), own))
+              .withColumn("attends", merged(F.col("spans")))
+              .drop("part", "place", "begin", "above", "spans")
               .repartitionByRange("at").sortWithinPartitions("at"))
     return saved(stream, "prefix-tree"), talks.select("conv_id", "path")
 
@@ -138,7 +194,7 @@ def read_conversations(nodes: DataFrame, ways: DataFrame, *, tokenizer: str | No
 
     def decode(batches):
         tokenizer = load()
-        for batch in shares(batches):
+        for batch in shares(batches, 128):
             ids = batch.column(1).to_pylist()
             marks = zip(ids, batch.column(2).to_pylist(), batch.column(3).to_pylist())
             yield pa.RecordBatch.from_arrays([
@@ -155,9 +211,13 @@ def read_conversations(nodes: DataFrame, ways: DataFrame, *, tokenizer: str | No
         decode, "node string, written string, masked string").select(
         "node", unescaped(said).alias("role"), unescaped(text).alias("text"),
         unescaped(F.col("masked")).alias("learned"), F.length("written").alias("chars"))
-    steps = ways.select("conv_id", F.posexplode("path").alias("turn", "node"))
-    return steps.join(texts, "node").groupBy("conv_id").agg(F.sort_array(F.collect_list(
-        F.struct("turn", "role", "text", "learned", "chars"))).alias("turns"))
+    # Equal conversations end in the same node and are put together once.
+    ways = ways.withColumn("leaf", F.element_at("path", -1))
+    steps = ways.groupBy("leaf").agg(F.first("path").alias("path")).select(
+        "leaf", F.posexplode("path").alias("turn", "node"))
+    talks = join_groups(steps, texts, "node", "leaf").groupBy("leaf").agg(F.sort_array(
+        F.collect_list(F.struct("turn", "role", "text", "learned", "chars"))).alias("turns"))
+    return join_groups(ways.select("conv_id", "leaf"), talks, "leaf", "conv_id").drop("leaf")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

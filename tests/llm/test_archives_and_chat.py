@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from shelfcast.llm import arc, chat
@@ -63,3 +65,32 @@ def test_tree_shares_openings_and_reads_back(spark):
 def test_no_conversations(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.conversation_digests(none).collect() == []
+
+
+def test_digests_and_intervals_of_many_branches(spark):
+    """Made-up conversations that branch at every depth, over several partitions, one of them long."""
+    rows, talks = [], {}
+    for i in range(150):
+        talk = [("user" if d % 2 == 0 else "assistant", f"turn {d} {(i >> d) % 2 if d < 5 else i % 3}")
+                for d in range(2 + i % 7)]
+        talks[i] = talk if i else [("user", "x"), ("assistant", "y " * 5_000)] * 40
+        rows += [(i, d, *t) for d, t in enumerate(talks[i])]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    nodes, ways = chat.prefix_tree(turns)
+    by_node = {r.node: r for r in nodes.selectExpr("*", "size(ids) as size").drop("ids").collect()}
+    assert len(by_node) == len({tuple(t[:d + 1]) for t in talks.values() for d in range(len(t))})
+    for way in ways.collect():
+        seen, position = set(), 0
+        for node in map(by_node.get, way.path):
+            held = {(s.start, s.end) for s in node.attends}
+            assert node.position == position == sum(b - a for a, b in held)
+            assert all(any(a <= x < b for a, b in held) for x in seen)
+            seen.add(node.at)
+            position += node.size
+    got = {r.conv_id: r for r in chat.conversation_digests(turns).collect()}
+    for i, talk in talks.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in talk)
+        learned = "".join(text for role, text in talk if role == "assistant")
+        chars = sum(len(chat.TURN + role + chat.SAYS + text + chat.END) for role, text in talk)
+        assert tuple(got[i])[1:] == (len(talk), hashlib.sha256(whole.encode()).hexdigest(), len(learned),
+                                     hashlib.sha256(learned.encode()).hexdigest(), chars)
