@@ -176,20 +176,19 @@ def prefix_tree(turns: DataFrame, *, tokenizer: str | None = None) -> tuple[Data
                  .alias("spans")).withColumn("spans", merged(F.col("spans"))))
     own = F.when(F.col("at") > F.col("begin"), F.array(F.struct(
         F.col("begin").alias("start"), F.col("at").alias("end")))).otherwise(F.array())
-    stream = (tokens.join(spots.drop("node", "tokens"), ["part", "place", "depth"])
-              .join(above, ["part", "place"], "left")
-              .withColumn("position", F.coalesce("above", F.lit(0)) + F.col("at") - F.col("begin"))
-              .withColumn("spans", F.concat(F.coalesce("spans", F.array()), own))
-              .withColumn("attends", merged(F.col("spans")))
-              .drop("part", "place", "begin", "above", "spans")
+    # Stored before they meet the tokens, so that a short list is broadcast.
+    known = saved(spots.join(above, ["part", "place"], "left").select(
+        "part", "place", "depth", "at",
+        (F.coalesce("above", F.lit(0)) + F.col("at") - F.col("begin")).alias("position"),
+        F.concat(F.coalesce("spans", F.array()), own).alias("attends"))
+        .withColumn("attends", merged(F.col("attends"))), "tree-places")
+    stream = (tokens.join(known, ["part", "place", "depth"]).drop("part", "place")
               .repartitionByRange("at").sortWithinPartitions("at"))
     return saved(stream, "prefix-tree"), talks.select("conv_id", "path")
 
 
-def read_conversations(nodes: DataFrame, ways: DataFrame, *, tokenizer: str | None = None
-                       ) -> DataFrame:
-    """Every conversation read back from the tree: conv_id and its turns in order, each with
-    role, text, learned (the text under the loss mask) and chars (with control strings)."""
+def read_different(nodes: DataFrame, ways: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Each different conversation read back once: its last node as ``leaf``, and ``turns``."""
     load = byte_tokenizer(nodes.sparkSession, tokenizer)
 
     def decode(batches):
@@ -211,23 +210,30 @@ def read_conversations(nodes: DataFrame, ways: DataFrame, *, tokenizer: str | No
         decode, "node string, written string, masked string").select(
         "node", unescaped(said).alias("role"), unescaped(text).alias("text"),
         unescaped(F.col("masked")).alias("learned"), F.length("written").alias("chars"))
-    # Equal conversations end in the same node and are put together once.
-    ways = ways.withColumn("leaf", F.element_at("path", -1))
-    steps = ways.groupBy("leaf").agg(F.first("path").alias("path")).select(
+    steps = ways.groupBy(F.element_at("path", -1).alias("leaf")).agg(F.first("path").alias("path")).select(
         "leaf", F.posexplode("path").alias("turn", "node"))
-    talks = join_groups(steps, texts, "node", "leaf").groupBy("leaf").agg(F.sort_array(
-        F.collect_list(F.struct("turn", "role", "text", "learned", "chars"))).alias("turns"))
-    return join_groups(ways.select("conv_id", "leaf"), talks, "leaf", "conv_id").drop("leaf")
+    return steps.join(texts, "node").groupBy("leaf").agg(F.sort_array(F.collect_list(
+        F.struct("turn", "role", "text", "learned", "chars"))).alias("turns"))
+
+
+def read_conversations(nodes: DataFrame, ways: DataFrame, *, tokenizer: str | None = None
+                       ) -> DataFrame:
+    """Every conversation read back from the tree: conv_id and its turns in order, each with
+    role, text, learned (the text under the loss mask) and chars (with control strings)."""
+    leaves = ways.select("conv_id", F.element_at("path", -1).alias("leaf"))
+    return leaves.join(read_different(nodes, ways, tokenizer), "leaf").drop("leaf")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of every conversation after a round trip through the prefix tree."""
-    talks = read_conversations(*prefix_tree(turns))
+    nodes, ways = prefix_tree(turns)
     whole = F.array_join(F.transform("turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join(F.transform("turns", lambda t: t["learned"]), "")
-    return talks.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+    digests = read_different(nodes, ways).select(
+        "leaf", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(whole, 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"),
         F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["chars"]).alias("formatted_chars"))
+    leaves = ways.select("conv_id", F.element_at("path", -1).alias("leaf"))
+    return join_groups(leaves, digests, "leaf", "conv_id").drop("leaf")
