@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.hierarchy import projected, reconciled
+from shelfcast.operators.neighbours import nearest_items
+from shelfcast.operators.profiles import (SLOTS, common_profile, leaned, sales_profiles,
+                                          slots_of)
 from shelfcast.operators.seasons import split_seasons
 from shelfcast.operators.segments import level_starts
 from shelfcast.operators.shelf import smoothed_sales
@@ -109,3 +112,61 @@ def seasonal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return product_days(spark, tables_dir).mapInArrow(
         split, "sku string, date date, units bigint, trend double, season double, rest double")
+
+
+def profiled_products(daily: DataFrame, catalog: DataFrame, min_lines: int) -> DataFrame:
+    """Every product sold or listed, with its sales profile (see ``operators.profiles``), whether it
+    is ``established``, and ``vector``: its profile, leaned on its category, and its price."""
+    own = sales_profiles(daily, "sku", daily.agg(F.max("date")).scalar())
+    even = F.array_repeat(F.lit(0.0), SLOTS)
+    products = own.join(catalog.select("sku", "category", "list_price"), "sku", "full").select(
+        "sku", F.coalesce("category", F.lit("Unknown")).alias("category"), "list_price",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_days", "units")],
+        F.coalesce("level", F.lit(0.0)).alias("level"), F.coalesce("sold", even).alias("sold"),
+        F.coalesce("expected", even).alias("expected")).withColumn(
+        "established", F.col("n_lines") >= min_lines)
+    products = saved(products, "product-profiles")
+    common = common_profile(products.where("established"), "category")
+    # A tenfold price sets products as far apart as a slot with half the usual sales.
+    price = F.log10(F.greatest(F.coalesce("list_price", F.lit(1.0)), F.lit(0.01))) / 2
+    return saved(products.join(common, "category", "left").withColumn(
+        "common", F.coalesce("common", F.array_repeat(F.lit(1.0), SLOTS))).withColumn(
+        "profile", leaned("common")).withColumn("vector", F.concat("profile", F.array(price))),
+        "product-vectors")
+
+
+def thin_forecasts(products: DataFrame, last: dt.date, horizon: int = 30, k: int = 10,
+                   trust: float = 28.0) -> DataFrame:
+    """Forecasts of the products that are not established, from :func:`profiled_products`.
+
+    The ``k`` established products with the nearest profiles and prices lend their level, which
+    counts for ``trust`` days of own history, and their weekdays and months. Without established
+    products a product keeps its own level and its category's profile."""
+    thin, old = products.where("not established"), products.where("established")
+    near = nearest_items(thin.select("sku", "vector"), old.select("sku", "vector"), "sku", k)
+    lent = (near.select("sku", F.explode("near.item").alias("like"))
+            .join(old.select(F.col("sku").alias("like"), F.col("level").alias("_level"),
+                             F.col("profile").alias("_profile")), "like")
+            .groupBy("sku").agg(
+                F.avg("_level").alias("like_level"), F.array_sort(F.collect_list("like")).alias("like"),
+                F.array(*[F.avg(F.get("_profile", F.lit(j))) for j in range(SLOTS)]).alias("_near")))
+    level = (F.col("units") + trust * F.coalesce("like_level", "level")) / (F.col("n_days") + trust)
+    weekday, month = slots_of(F.col("date"))
+    return (thin.join(lent, "sku", "left").withColumn("_near", F.coalesce("_near", "common"))
+            .select("sku", "n_lines", "like", level.alias("level"), leaned("_near").alias("_shape"),
+                    F.explode(F.sequence(F.lit(last + dt.timedelta(1)),
+                                         F.lit(last + dt.timedelta(horizon)))).alias("date"))
+            .select("sku", "date", (F.col("level") * F.get("_shape", weekday)
+                                    * F.get("_shape", month)).alias("daily_forecast"),
+                    "level", "n_lines", F.coalesce("like", F.array().cast("array<string>")).alias("like")))
+
+
+def forecast_new_products(spark: SparkSession, tables_dir: str, min_lines: int = 60) -> DataFrame:
+    """Thirty days of demand for every product with under ``min_lines`` sales lines, listed products
+    without any sale included, from established products that sell alike."""
+    daily = saved(daily_demand_of(demand_rows(spark, tables_dir)), "daily-demand")
+    last = daily.agg(F.max("date")).first()[0]
+    if last is None:  # nothing was sold yet, so there is nothing to learn from
+        last = dt.date(1970, 1, 1)
+    products = profiled_products(daily, read_table(spark, tables_dir, "product_catalog"), min_lines)
+    return thin_forecasts(products, last)
