@@ -120,7 +120,7 @@ def _blocked(df, by, order, value, lags, windows, block_rows, bucket, lag_type):
     # First value of every series (for the closed-form fill), by partial aggregation.
     firsts = rows.groupBy(*by).agg(F.min_by(F.col(value), F.struct(*ocols)).alias("_first"))
     bucket_table = counts.select(*by, "_bucket", "_block").join(
-        blocks.select(*by, "_block", "_block_start", "_next_start", "_followers", "_n"),
+        blocks.select(*by, "_block", "_block_start", "_followers", "_n"),
         by + ["_block"]).join(firsts, by)
 
     located = rows.join(bucket_table, by + ["_bucket"])
@@ -128,22 +128,16 @@ def _blocked(df, by, order, value, lags, windows, block_rows, bucket, lag_type):
     located = located.withColumn(
         "_idx", F.col("_block_start") + F.row_number().over(in_block) - F.lit(1))
 
-    # Halo copies: the last `halo` rows of a block, sent to each following block that
-    # starts at most `halo` rows after them.
-    copies = located.where(F.col("_idx") >= F.col("_next_start") - F.lit(halo)).withColumn(
-        "_target", F.explode("_followers")
-    ).where(
-        (F.col("_target.start") > F.col("_idx"))
-        & (F.col("_target.start") <= F.col("_idx") + F.lit(halo))
-    ).withColumn("_block", F.col("_target.block")).drop("_target")
-
-    base_cols = [c for c in located.columns if c != "_followers"]
-    both = located.select(*base_cols, F.lit(False).alias("_halo")).unionByName(
-        copies.select(*base_cols, F.lit(True).alias("_halo")))
+    # Each row goes to its own block and, as part of their halo, to the following blocks that
+    # start at most `halo` rows after it.
+    reached = F.transform(F.filter("_followers", lambda b: (b["start"] > F.col("_idx")) & (
+        b["start"] <= F.col("_idx") + F.lit(halo))), lambda b: b["block"])
+    both = located.withColumn("_home", F.col("_block")).withColumn(
+        "_block", F.explode(F.concat(F.array("_home"), reached)))
     w = Window.partitionBy(*by, "_block").orderBy("_idx")
     feats = both.withColumns(_feature_exprs(w, value, lags, windows, lag_type))
-    return feats.where(~F.col("_halo")).drop(
-        "_bucket", "_block", "_block_start", "_next_start", "_halo")
+    return feats.where("_block = _home").drop(
+        "_bucket", "_block", "_block_start", "_followers", "_home")
 
 
 def _fill_closed_form(df, lags, windows):

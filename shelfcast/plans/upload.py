@@ -240,13 +240,15 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of the upload before and after cleaning."""
-    result = clean_sales(raw_upload(spark, tables_dir))
-    cleaned = result.table.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit("cleaned").alias("stage"), "n_rows",
-        F.lit(len(result.table.columns)).cast("int").alias("n_columns"))
-    raw = spark.createDataFrame([("raw", result.raw_rows, result.raw_columns)],
-                                "stage string, n_rows bigint, n_columns int")
-    return raw.unionByName(cleaned)
+    df = C.normalize_columns(raw_upload(spark, tables_dir))
+    time, columns = C.detect_roles(df.columns).time, df.columns
+    # Only these two steps of the cleaning remove rows: repeats and unreadable dates.
+    counts = C.null_tokens(df).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw"),
+        F.count_if(parse_utc_timestamp(F.col(time), TIME_FORMATS).isNotNull()).alias("cleaned"))
+    stages = [F.struct(F.lit(c).alias("stage"), F.col(c).alias("n_rows"),
+                       F.lit(len(columns)).alias("n_columns")) for c in ("raw", "cleaned")]
+    return counts.select(F.inline(F.array(*stages)))
 
 
 # Reference SQL of the full cleaning, for an upload whose quantity, price and discount

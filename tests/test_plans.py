@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfcast.operators.sequences import sequence_features
 from tests.conftest import data_dir
 from tests.test_reference_sql import jobs_with_sql
 
@@ -13,7 +14,7 @@ NOTE_READERS = {"scan_parquet", "impute_unknown", "column_profile"}
 WRITERS = {"inventory_recommendations", "load_replenishment_settings", "upsert_current_stock",
            "sink_csv", "ingest_demand_lines", "clean_sales_upload", "prepare_sales",
            "stream_demand_lines", "stream_daily_units", "stream_stock_counts",
-           "stream_stock_alerts", "cleaning_report", "table_shape", "promote_numeric",
+           "stream_stock_alerts", "cleaning_report", "promote_numeric",
            "lag_features", "rolling_means", "fill_nulls_ordered"}
 
 
@@ -29,3 +30,9 @@ def test_no_python_and_pruned_scans(spark, job, sql):
         if "FileScan parquet" in line and "demand_lines" in line and \
                 job.__name__ not in NOTE_READERS:
             assert "note#" not in line, line
+
+
+def test_blocks_number_rows_once(spark):
+    rows = spark.range(100).selectExpr("'a' as sku", "timestamp_seconds(id * 900) as at", "id as units")
+    plan = _plan(sequence_features(rows, ["sku"], ["at"], "units", block_rows=10))
+    assert plan.split("Initial Plan")[-1].count("row_number()") == 1
