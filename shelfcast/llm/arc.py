@@ -92,7 +92,7 @@ def warc_record(header: dict[str, str], block: bytes, first: tuple[str, int] | N
              f"WARC-Block-Digest: sha1:{payload_digest(body)}"]
     if first:
         lines += [f"WARC-Profile: {REVISIT}", f"WARC-Refers-To: {first[0]}",
-                  f"X-Refers-To-Number: {first[1]}"]
+                  f"X-Refers-To-Number: {first[1]}", f"X-Payload-Length: {len(payload)}"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -178,7 +178,8 @@ def warc_records(path: str):
 
 def read_warc(files: DataFrame, folder: str) -> DataFrame:
     """number, payload_bytes, payload_digest, record_type and refers_to of every record in the
-    WARC ``files`` of ``folder``. A revisit's payload size is that of its HTTP head."""
+    WARC ``files`` of ``folder``. A revisit's payload size is the one noted when it was written; in
+    revisits of other writers it is that of the HTTP head, or null, as is a number they lack."""
     at = mounted(folder)
 
     def scan(batches):
@@ -188,13 +189,15 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
                 for warc, block in warc_records(os.path.join(at, file)):
                     _, fields, payload = http_parts(block)
                     again = warc["warc-type"] == "revisit"
+                    size = warc.get("x-payload-length", fields.get("content-length"))
+                    first = warc.get("x-refers-to-number")
                     rows.append({
                         "number": int(fields.get(NUMBER, 0)),
-                        "payload_bytes": int(fields["content-length"]) if again else len(payload),
+                        "payload_bytes": (size and int(size)) if again else len(payload),
                         "payload_digest": warc["warc-payload-digest"].removeprefix("sha1:")
                         if again else payload_digest(payload),
                         "record_type": warc["warc-type"],
-                        "refers_to": int(warc["x-refers-to-number"]) if again else None})
+                        "refers_to": int(first) if again and first else None})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
                     ("number", pa.int64()), ("payload_bytes", pa.int64()),
                     ("payload_digest", pa.string()), ("record_type", pa.string()),

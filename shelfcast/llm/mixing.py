@@ -8,7 +8,7 @@ one distributed sum, and a document's rate follows from its own probabilities.""
 
 from __future__ import annotations
 
-import zlib
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -16,67 +16,65 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import numbered, read, renamed, saved
-from shelfcast.workers import ship_package
+from shelfcast.llm.tokens import word_tokenizer
 
-BUCKETS = 1 << 15
+IDS = 1 << 16  # rows of the table of word pieces; ids of larger vocabularies share rows
 RESULTS = ["_domain", "_tokens", "_posterior", "_rate", "_copies"]
 
 
-class Buckets(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = found = zlib.crc32(word) % BUCKETS
-        return found
-
-
-def word_buckets(text: str | None, buckets: Buckets) -> np.ndarray:
-    words = (text or "").encode().lower().split()
-    return np.fromiter(map(buckets.__getitem__, words), np.int64, len(words))
-
-
-def teaching_texts(labelled: DataFrame, most: int, text: str, domain: str) -> list:
-    """Distinct texts (t, d) of every labelled domain, about ``most`` in all.
+def teaching_texts(labelled: DataFrame, most: int, text: str, domain: str
+                   ) -> tuple[list[str], DataFrame]:
+    """All labelled domains, and distinct texts (d, t) of each, about ``most`` in all.
 
     Each domain gives an even share, at least one text, in hash order. Only hashes are ranked."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(domain).isNotNull()).select(
         F.col(text).alias("t"), F.col(domain).cast("string").alias("d")).withColumn(
         "h", F.xxhash64("t"))
     hashes = saved(rows.select("d", "h").distinct(), "labelled-texts")
-    share = max(1, most // max(1, hashes.select("d").distinct().count()))
+    names = sorted(r.d for r in hashes.select("d").distinct().collect())
     order = Window.partitionBy("d").orderBy("h")
     chosen = hashes.withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= share).select("d", "h")
-    found = rows.join(F.broadcast(chosen), ["d", "h"]).groupBy("d", "h").agg(F.min("t").alias("t"))
-    return found.orderBy("d", "h").select("t", "d").collect()
+        F.col("place") <= max(1, most // max(1, len(names)))).select("d", "h")
+    return names, rows.join(F.broadcast(chosen), ["d", "h"]).groupBy("d", "h").agg(
+        F.min("t").alias("t")).select("d", "t")
+
+
+def fit_domains(names: list[str], taught: DataFrame, tokenizer) -> np.ndarray:
+    """A table of log token probabilities, one row per token id and one column per domain.
 
+    Tokens are counted on the executors; the driver gets one number per domain and id."""
+    @F.pandas_udf("array<int>")
+    def ids(texts: pd.Series) -> pd.Series:
+        words = tokenizer()
+        return pd.Series([(words.text_ids(t, 0)[:-1] % IDS).astype(np.int32) for t in texts],
+                         dtype=object)
 
-def fit_domains(texts: list[str], domains: list[str]) -> tuple[list[str], np.ndarray]:
-    """Domain names and a table of log word probabilities, one row per hash bucket."""
-    names, buckets = sorted(set(domains)), Buckets()
-    counts = np.full((BUCKETS, max(len(names), 1)), 0.1)
-    for text, domain in zip(texts, domains):
-        counts[:, names.index(domain)] += np.bincount(word_buckets(text, buckets),
-                                                      minlength=BUCKETS)
-    return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    found = taught.select("d", F.explode(ids("t")).alias("id")).groupBy("d", "id").count().toArrow()
+    counts = np.full((IDS, max(len(names), 1)), 0.1)
+    place = {name: n for n, name in enumerate(names)}
+    counts[found["id"].to_numpy(), [place[d] for d in found["d"].to_pylist()]] += found["count"].to_numpy()
+    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
-def domain_posteriors(docs: DataFrame, table: np.ndarray, text: Column, evidence: int) -> Column:
-    """Each text's probability for each domain, with even priors. The mean log probability of
-    its words counts as at most ``evidence`` words, which keeps long texts' membership soft."""
+def memberships(docs: DataFrame, table: np.ndarray, text: Column, evidence: int, tokenizer) -> Column:
+    """Each text's number of tokens and its probability for each domain, with even priors. The mean
+    log probability of its tokens counts as at most ``evidence`` tokens, which keeps long texts'
+    membership soft."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("array<double>")
-    def posterior(texts: pd.Series) -> pd.Series:
-        table, buckets, found = shared.value, Buckets(), []
+    @F.pandas_udf("tokens long, posterior array<double>")
+    def member(texts: pd.Series) -> pd.DataFrame:
+        table, words, sizes, found = shared.value, tokenizer(), [], []
         for text in texts:
-            at = word_buckets(text, buckets)
+            at = words.text_ids(text, 0)[:-1] % IDS
             z = table[at].mean(axis=0) * min(len(at), evidence) if len(at) else table[0] * 0
             odds = np.exp((z - z.max()).astype(np.float64))
+            sizes.append(len(at))
             found.append(odds / odds.sum())
-        return pd.Series(found)
+        return pd.DataFrame({"tokens": pd.Series(sizes, dtype="int64"),
+                             "posterior": pd.Series(found, dtype=object)})
 
-    return posterior(text)
+    return member(text)
 
 
 def softened_targets(tokens: list[float], power: float) -> list[float]:
@@ -93,7 +91,8 @@ def fitted_rates(members: DataFrame, targets: list[float], lowest: float, rounds
 
     ``members`` has tokens and posterior. A step moves each rate against the domains' relative
     gaps, weighted by membership, and cuts it off at ``lowest``. Steps of length one never
-    overshoot, as memberships add up to one. Ends when all gaps are under ``close``."""
+    overshoot, as memberships add up to one. Ends when all gaps are under ``close``; a warning names
+    the largest gap when ``rounds`` steps did not get there, as with targets below ``lowest``."""
     rate = F.lit(1.0)
     sizes = None
     for _ in range(rounds):
@@ -101,33 +100,39 @@ def fitted_rates(members: DataFrame, targets: list[float], lowest: float, rounds
                                        F.lit(0.0)) for d in range(len(targets))]).first()
         sizes = sizes or [max(x, 1e-9) for x in got]
         gaps = [(x - t) / s for x, t, s in zip(got, targets, sizes)]
-        if max((abs(x - t) / max(t, 1e-9) for x, t in zip(got, targets)), default=0) < close:
+        worst = max((abs(x - t) / max(t, 1e-9) for x, t in zip(got, targets)), default=0)
+        if worst < close:
             break
         move = sum((F.get("posterior", F.lit(d)) * F.lit(g) for d, g in enumerate(gaps)), F.lit(0.0))
         rate = F.greatest(F.lit(lowest), rate - move)
+    else:
+        warnings.warn(f"a domain is still {worst:.1%} off its target after {rounds} steps")
     return rate
 
 
 def rated(docs: DataFrame, labelled: DataFrame, *, weights: dict[str, float] | None = None,
           power: float = 0.7, lowest: float = 0.0, max_labelled: int = 4000, evidence: int = 20,
           rounds: int = 40, close: float = 0.001, text: str = "text", key: str = "doc_id",
-          domain: str = "domain") -> DataFrame:
+          domain: str = "domain", tokenizer_path: str | None = None) -> DataFrame:
     """Numbered columns of ``docs`` and the result columns of :func:`mixing_rates`."""
-    ship_package(docs.sparkSession)
-    sample = teaching_texts(labelled, max_labelled, text, domain)
-    names, table = fit_domains([r.t for r in sample], [r.d for r in sample])
+    tokenizer = word_tokenizer(docs.sparkSession, tokenizer_path)
+    names, taught = teaching_texts(labelled, max_labelled, text, domain)
+    table = fit_domains(names, taught, tokenizer)
     unknown = sorted(d for d, w in (weights or {}).items() if w > 0 and d not in names)
     if unknown:
         raise ValueError(f"no labelled text for the weighted domains {unknown}")
     text, key = f"c{docs.columns.index(text)}", f"c{docs.columns.index(key)}"
     docs = numbered(docs)
-    body = F.coalesce(F.col(text), F.lit(""))
-    judged = docs.withColumns({
-        "_tokens": F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
-        "posterior": domain_posteriors(docs, table, F.col(text), evidence)})
+    chance = F.pmod(F.xxhash64(F.col(key), F.length(F.coalesce(F.col(text), F.lit("")))),
+                    F.lit(1 << 20)) / (1 << 20)
+    # Each text is read by the tokenizer once; everything after starts from these rows.
+    judged = saved(docs.withColumns({
+        "_chance": chance, "_in": memberships(docs, table, F.col(text), evidence, tokenizer)})
+        .select(*docs.columns, "_chance", F.col("_in.tokens").alias("_tokens"), "_in.posterior"),
+        "memberships")
     rate = F.lit(1.0)
     if names:
-        members = saved(judged.select(F.col("_tokens").alias("tokens"), "posterior"), "memberships")
+        members = judged.select(F.col("_tokens").alias("tokens"), "posterior")
         now = members.agg(*[F.coalesce(F.sum(F.col("tokens") * F.get("posterior", F.lit(d))),
                                        F.lit(0.0)) for d in range(len(names))]).first()
         goal = softened_targets(list(now), power) if weights is None else [
@@ -135,14 +140,13 @@ def rated(docs: DataFrame, labelled: DataFrame, *, weights: dict[str, float] | N
         rate = fitted_rates(members, goal, lowest, rounds, close)
     likeliest = F.get(F.array(*map(F.lit, names or ["none"])),
                       F.array_position("posterior", F.array_max("posterior")).cast("int") - 1)
-    chance = F.pmod(F.xxhash64(F.col(key), F.length(body)), F.lit(1 << 20)) / (1 << 20)
     return (judged.withColumn("_domain", likeliest).withColumn("_rate", rate)
-            .withColumn("_copies", F.floor(F.col("_rate") + chance).cast("int"))
+            .withColumn("_copies", F.floor(F.col("_rate") + F.col("_chance")).cast("int"))
             .withColumnRenamed("posterior", "_posterior"))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
-    """``docs`` with _domain (the likeliest), _tokens (words), _posterior, _rate and _copies.
+    """``docs`` with _domain (the likeliest), _tokens, _posterior, _rate and _copies.
 
     ``labelled`` has text and ``domain``; about ``max_labelled`` distinct texts, evenly from all
     domains, teach the classifier. ``weights`` are the target shares of the domains, each of which
@@ -171,7 +175,7 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domain, tokens, rate and copies of every document when languages are evened out and no
     document is dropped."""
     docs = read(spark, tables_dir, "documents")
-    return mixing_rates(docs, languages(docs), lowest=1.0).select(
+    return mixing_rates(docs.select("doc_id", "text"), languages(docs), lowest=1.0).select(
         "doc_id", F.col("_domain").alias("domain"), F.col("_tokens").alias("n_tokens"),
         F.col("_posterior").alias("posterior"), F.col("_rate").alias("rate"),
         F.col("_copies").alias("copies"))

@@ -88,14 +88,18 @@ def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
             .withColumn("slot", F.col("_base") + F.col("_place")).drop("_base", "_place", "_order"))
 
 
-def shard_records(docs: DataFrame, shards: int, *, text: str = "text", key: str = "doc_id"
-                  ) -> DataFrame:
+def shard_records(docs: DataFrame, shards: int, *, text: str = "text", key: str = "doc_id",
+                  last_map: DataFrame | None = None) -> DataFrame:
     """Every document's shard, with shard sizes near equal in bytes.
 
     A record's size is its text's UTF-8 bytes plus 8. Its virtual slot comes from key and
     content, so repeated keys and null keys spread as long as their texts differ, and rows that
     are equal throughout spread by their number among equals. Null text counts as empty. An empty table
-    gives an empty result. Returns key, size, text_crc32, virtual_slot, shard, slot and the
+    gives an empty result.
+
+    ``last_map`` is the slot map of data that is stored already: virtual_slot, shard and version,
+    as in the distinct rows of an earlier result. Its next version is then used, so only slots of
+    lost or overfull shards move. Without one, all slots are dealt as version 1. Returns key, size, text_crc32, virtual_slot, shard, slot and the
     map's version; other input columns are not carried."""
     body = F.coalesce(F.col(text), F.lit(""))
     records = docs.select(
@@ -113,7 +117,9 @@ def shard_records(docs: DataFrame, shards: int, *, text: str = "text", key: str
     records = (records.withColumn("_order", F.struct(key, "text_crc32", "size", "_copy"))
                .withColumn("virtual_slot", F.pmod(place, F.lit(SLOTS)).cast("int")).drop("_copy"))
     records = saved(records, "shard-records")
-    slot_map = saved(first_map(slot_sizes(records), shards), "slot-map")
+    sizes = slot_sizes(records)
+    slot_map = saved(first_map(sizes, shards) if last_map is None else next_map(
+        last_map, sizes, shards), "slot-map")
     return place_records(records, slot_map)
 
 

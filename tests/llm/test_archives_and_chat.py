@@ -9,22 +9,23 @@ import pytest
 from shelfcast.llm import arc, chat
 
 
-def archive(version, pages):
-    """A made-up ARC archive of (number, payload) pages."""
+def archive(version, pages, sized=True):
+    """A made-up ARC archive of (number, payload) pages. Old servers sent no Content-Length."""
     tail = "{}" if version == 1 else "200 - - 0 x.arc {}"
     about = f"{version} 0 org\n" + " ".join(arc.FIELDS[version]) + "\n"
     out = f"filedesc://x.arc 0.0.0.0 20010203 text/plain {tail.format(len(about))}\n{about}\n".encode()
     for number, payload in pages:
-        block = (f"HTTP/1.0 200 OK\r\nX-Crawl-Number: {number}\r\nContent-Length: {len(payload)}"
-                 "\r\n\r\n").encode() + payload
+        size = f"\r\nContent-Length: {len(payload)}" * sized
+        block = f"HTTP/1.0 200 OK\r\nX-Crawl-Number: {number}{size}\r\n\r\n".encode() + payload
         out += f"http://a/{number} 1.2.3.4 20010203040506 text/html {tail.format(len(block))}\n".encode()
         out += block + b"\n"
     return out
 
 
-def test_both_versions_convert(spark, scratch):
-    rows = [("one", archive(1, [(1, b"same"), (2, b"\r\n\r\nodd\n"), (3, b"")])),
-            ("two", archive(2, [(7, b"same"), (8, b"")])), (None, None)]
+@pytest.mark.parametrize("sized", [True, False])
+def test_both_versions_convert(spark, scratch, sized):
+    rows = [("one", archive(1, [(1, b"same"), (2, b"\r\n\r\nodd\n"), (3, b"")], sized)),
+            ("two", archive(2, [(7, b"same"), (8, b"")], sized)), (None, None)]
     files = arc.convert_archives(spark.createDataFrame(rows, "name string, content binary"), scratch)
     got = {r.number: (r.payload_bytes, r.record_type, r.refers_to)
            for r in arc.read_warc(files, scratch).collect()}

@@ -108,6 +108,20 @@ def test_new_shards_move_only_their_share(spark):
     assert 190 <= len(moved) <= 215 and sum(r.shard == 4 for r in moved) >= 0.95 * len(moved)
 
 
+def test_stored_data_keeps_its_shards(spark):
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(4000)], "doc_id long, text string")
+    before = sharding.shard_records(docs, 4)
+    after = sharding.shard_records(docs, 5, last_map=before.select(
+        "virtual_slot", "shard", "version").distinct())
+    assert {r.version for r in after.select("version").distinct().collect()} == {2}
+    old = {r.doc_id: r.shard for r in before.collect()}
+    rows = after.collect()
+    moved = [(r.shard, r.size) for r in rows if r.shard != old[r.doc_id]]
+    share = sum(size for _, size in moved) / sum(r.size for r in rows)
+    assert len(rows) == len(old) and 0.18 < share < 0.23
+    assert sum(shard == 4 for shard, _ in moved) > 0.9 * len(moved)
+
+
 def test_exact_copies(docs):
     got = {r.doc_id: r for r in exact.exact_copies(docs).collect()}
     lower = str.maketrans(exact.UPPER, exact.LOWER)
@@ -275,6 +289,15 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix(docs, docs, lowest=1.0).select("doc_id").distinct().count() == 601
 
 
+def test_mixing_counts_tokens_and_tells_of_missed_targets(spark):
+    docs = spark.createDataFrame([(0, "漢字" * 40, "a"), (1, "two words", "b"), (2, None, "a")],
+                                 "doc_id long, text string, domain string")
+    counts = {r.doc_id: r._tokens for r in mixing.mixing_rates(docs, docs).collect()}
+    assert counts == dict(enumerate(len(x) - 1 for x in encoded(["漢字" * 40, "two words", ""])))
+    with pytest.warns(UserWarning, match="off its target"):
+        mixing.mixing_rates(docs, docs, weights={"a": 1, "b": 1}, lowest=1.0)
+
+
 def test_mixing_knows_rare_domains(spark):
     rows = [(i, f"a{i} a{i % 40} common", "a") for i in range(400)]
     docs = spark.createDataFrame([*rows, (900, "rare b1 b2 b3", "b")],
