@@ -12,7 +12,7 @@ import warnings
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import numbered, read, renamed, saved
@@ -26,15 +26,18 @@ def teaching_texts(labelled: DataFrame, most: int, text: str, domain: str
                    ) -> tuple[list[str], DataFrame]:
     """All labelled domains, and distinct texts (d, t) of each, about ``most`` in all.
 
-    Each domain gives an even share, at least one text, in hash order. Only hashes are ranked."""
+    Each domain gives an even share, at least one text, chosen by hash."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(domain).isNotNull()).select(
         F.col(text).alias("t"), F.col(domain).cast("string").alias("d")).withColumn(
         "h", F.xxhash64("t"))
     hashes = saved(rows.select("d", "h").distinct(), "labelled-texts")
-    names = sorted(r.d for r in hashes.select("d").distinct().collect())
-    order = Window.partitionBy("d").orderBy("h")
-    chosen = hashes.withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= max(1, most // max(1, len(names)))).select("d", "h")
+    sizes = hashes.groupBy("d").agg(F.count("*").alias("n"), F.min("h").alias("first"))
+    names = sorted(r.d for r in sizes.select("d").collect())
+    share = max(1, most // max(1, len(names)))
+    # Hashes are spread evenly, so this part of their range holds about ``share`` texts.
+    chosen = hashes.join(F.broadcast(sizes), "d").where(
+        (F.col("h") == F.col("first"))
+        | (F.pmod("h", F.lit(1 << 30)) * F.col("n") < share * (1 << 30))).select("d", "h")
     return names, rows.join(F.broadcast(chosen), ["d", "h"]).groupBy("d", "h").agg(
         F.min("t").alias("t")).select("d", "t")
 
