@@ -37,7 +37,7 @@ def teaching_texts(labelled: DataFrame, most: int, text: str, domain: str
     # Hashes are spread evenly, so this part of their range holds about ``share`` texts.
     chosen = hashes.join(F.broadcast(sizes), "d").where(
         (F.col("h") == F.col("first"))
-        | (F.pmod("h", F.lit(1 << 30)) * F.col("n") < share * (1 << 30))).select("d", "h")
+        | (F.pmod("h", F.lit(1 << 30)) < share * (1 << 30) / F.col("n"))).select("d", "h")
     return names, rows.join(F.broadcast(chosen), ["d", "h"]).groupBy("d", "h").agg(
         F.min("t").alias("t")).select("d", "t")
 
