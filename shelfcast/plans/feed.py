@@ -241,15 +241,19 @@ CURATED_COLUMNS = ("line_id", "revision", "sold_at", "sale_date", "ingested_at",
                    "on_promo")
 
 
-def curate(feed: DataFrame) -> DataFrame:
-    """Current version of each line with normalised keys, a sale date and a validity
-    reason (null when valid)."""
-    cur = current_versions(feed).withColumns({
+def with_validity(lines: DataFrame) -> DataFrame:
+    """Sales lines with normalised keys, a sale date and a validity reason (null when valid)."""
+    lines = lines.withColumns({
         "sku": norm_sku("sku"), "category": standardize_text("category"),
         "sale_date": utc_date("sold_at")})
     reason = (F.when(F.col("sku").isNull(), F.lit("missing sku"))
               .when(F.col("units_sold").isNull(), F.lit("missing units_sold")))
-    return cur.withColumn("quarantine_reason", reason)
+    return lines.withColumn("quarantine_reason", reason)
+
+
+def curate(feed: DataFrame) -> DataFrame:
+    """Current version of each line, described by :func:`with_validity`."""
+    return with_validity(current_versions(feed))
 
 
 def ingest_demand_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None

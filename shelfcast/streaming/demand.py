@@ -1,9 +1,8 @@
 """Streaming loads of the sales feed: the curated line table and daily units per product.
 
 The feed is read with its declared schema as a file stream (new files are new records, in
-delivery order). Each micro-batch is merged into keyed tables (see ``snapshots``): the
-highest revision of a line wins, a re-delivered record changes nothing, and a restart from
-the checkpoint resumes after the last committed batch."""
+delivery order). The stream's state holds the highest revision of every line (see ``tables``), so
+a re-delivered record changes nothing, and a restart resumes after the last finished batch."""
 
 from __future__ import annotations
 
@@ -12,17 +11,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import seconds_between
-from shelfcast.plans.feed import CURATED_COLUMNS, INGEST_DEMAND_LINES_SQL, curate
+from shelfcast.functions.calendar import seconds_between, utc_date
+from shelfcast.plans.feed import CURATED_COLUMNS, INGEST_DEMAND_LINES_SQL, with_validity
 from shelfcast.session import job_dir
 from shelfcast.sources.files import write_table
 from shelfcast.sources.tables import DEMAND_LINES, table_glob
-from shelfcast.streaming.snapshots import BatchLog, SnapshotTable, run_to_end
+from shelfcast.streaming.tables import (current_rows, current_table, keep_current, set_aside,
+                                        stored)
 
-LINE_STATE = ("line_id long, revision int, sold_at timestamp, sale_date date, "
-              "ingested_at timestamp, store_code string, channel string, sku string, "
-              "category string, units_sold int, unit_price double, discount_pct double, "
-              "on_promo boolean, quarantine_reason string")
+CURATED_LINES = ("line_id long, revision int, sold_at timestamp, sale_date date, "
+                 "ingested_at timestamp, store_code string, channel string, sku string, "
+                 "category string, units_sold int, unit_price double, discount_pct double, "
+                 "on_promo boolean, quarantine_reason string")
+COUNTED_LINES = ("line_id long, revision int, sku string, sale_date date, units_sold int, "
+                 "quarantine_reason string")
+LATE_RECORDS = "line_id long, revision int, sold_at timestamp, ingested_at timestamp"
 
 LATE_AFTER_SECONDS = 7 * 86_400
 
@@ -36,32 +39,25 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def curated_lines_stream(spark: SparkSession, source: str, work_dir: str,
-                         files_per_batch: int | None = None, compact_every: int = 20
-                         ) -> SnapshotTable:
-    """Maintain the curated line table from the feed at ``source`` until the stream is
-    drained. The state keeps every line's current version, valid or not, so that an older
-    revision arriving late cannot bring back a line whose newest revision is invalid. The
-    highest revision wins when the table is read, so a batch's lines are its delta as they are.
-    See :func:`valid_lines` and :func:`quarantined_lines`."""
-    state = SnapshotTable(spark, f"{work_dir}/lines", LINE_STATE, keys=["line_id"],
-                          order=["revision"], compact_every=compact_every)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not state.committed(batch_id):
-            state.commit(batch_id, curate(batch).select(*CURATED_COLUMNS, "quarantine_reason"))
-
-    run_to_end(feed_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
-    return state
-
-
-def valid_lines(state: SnapshotTable) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Bring the curated line table in ``work_dir`` up to date with the feed at ``source`` and
+    return it: every line's current version, valid or not, so that an older revision arriving
+    late cannot bring back a line whose newest revision is invalid. See :func:`valid_lines` and
+    :func:`quarantined_lines`."""
+    lines = current_rows(feed_stream(spark, source, files_per_batch), ["line_id"], ["revision"])
+    keep_current(with_validity(lines).select(*CURATED_COLUMNS, "quarantine_reason"),
+                 f"{work_dir}/lines", f"{work_dir}/checkpoint")
+    return current_table(spark, f"{work_dir}/lines", CURATED_LINES, ["line_id"], ["revision"])
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
     """One valid current version per line."""
-    return state.current().where(F.col("quarantine_reason").isNull()).select(*CURATED_COLUMNS)
+    return lines.where(F.col("quarantine_reason").isNull()).select(*CURATED_COLUMNS)
 
 
-def quarantined_lines(state: SnapshotTable) -> DataFrame:
+def quarantined_lines(lines: DataFrame) -> DataFrame:
     """The lines whose current version is invalid, each once however often it was delivered."""
-    return state.current().where(F.col("quarantine_reason").isNotNull())
+    return lines.where(F.col("quarantine_reason").isNotNull())
 
 
 def stream_demand_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None
@@ -69,69 +65,35 @@ def stream_demand_lines(spark: SparkSession, tables_dir: str, work_dir: str | No
     """The curated table (one valid current version per line) maintained from the feed read
     as a stream; returns the table after the stream is drained."""
     work = work_dir or job_dir(spark, "stream_demand_lines")
-    state = curated_lines_stream(spark, table_glob(tables_dir, "demand_lines"), work)
-    write_table(quarantined_lines(state), f"{work}/quarantine/{uuid.uuid4().hex}")
-    return valid_lines(state)
+    lines = curated_lines_stream(spark, table_glob(tables_dir, "demand_lines"), work)
+    write_table(quarantined_lines(lines), f"{work}/quarantine/{uuid.uuid4().hex}")
+    return valid_lines(lines)
 
 
 # --------------------------------------------------------------------------- daily units
 
-CONTRIBUTION_STATE = ("line_id long, revision int, sku string, sale_date date, "
-                      "units_sold int, valid boolean")
-DAILY_STATE = "sku string, sale_date date, units long, lines long"
-LATE_COUNTS = "sale_date date, late_records long, batch_id long"
-
-
 def daily_units_stream(spark: SparkSession, source: str, work_dir: str,
-                       files_per_batch: int | None = None, compact_every: int = 20):
-    """Maintain daily units per (sku, sale_date) from the feed. Records delivered more than
-    seven days after the sale are set aside and counted per sale date. Per line, the
-    highest on-time revision is its contribution; a correction moves the line's
-    contribution (even to another product or day) by applying the difference between old
-    and new contributions to the daily table."""
-    lines = SnapshotTable(spark, f"{work_dir}/line_contributions", CONTRIBUTION_STATE,
-                          keys=["line_id"], order=["revision"], compact_every=compact_every)
-    daily = SnapshotTable(spark, f"{work_dir}/daily_units", DAILY_STATE,
-                          keys=["sku", "sale_date"], additive=["units", "lines"],
-                          positive="lines", compact_every=compact_every)
-    late_log = BatchLog(spark, f"{work_dir}/late_records", LATE_COUNTS)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if daily.committed(batch_id):
-            return
-        batch = batch.persist()
-        delay = seconds_between("ingested_at", "sold_at")
-        too_late = batch.where(delay > LATE_AFTER_SECONDS)
-        late_log.append(batch_id, _late_counts(too_late, batch_id))
-        on_time = curate(batch.where(delay <= LATE_AFTER_SECONDS)).select(
-            "line_id", "revision", "sku", "sale_date", "units_sold",
-            F.col("quarantine_reason").isNull().alias("valid")).persist()
-        before = lines.rows_for(batch_id, on_time).persist()
-        after = lines.resolve(before.unionByName(on_time)).persist()
-        if not lines.committed(batch_id):
-            lines.commit(batch_id, after)
-        # The change of each touched line's contribution, as increments of the daily table.
-        old, new = before.where("valid"), after.where("valid")
-        delta = new.select("sku", "sale_date", F.col("units_sold").cast("long").alias("units"),
-                           F.lit(1).cast("long").alias("lines")).unionByName(
-            old.select("sku", "sale_date", (-F.col("units_sold")).cast("long").alias("units"),
-                       F.lit(-1).cast("long").alias("lines"))
-        ).groupBy("sku", "sale_date").agg(F.sum("units").alias("units"),
-                                          F.sum("lines").alias("lines"))
-        daily.commit(batch_id, delta)
-        for held in (after, before, on_time, batch):
-            held.unpersist()
-
-    run_to_end(feed_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
-    return daily, late_log
-
-
-def _late_counts(too_late: DataFrame, batch_id: int) -> DataFrame:
-    from shelfcast.functions.calendar import utc_date
-
-    return too_late.groupBy(utc_date("sold_at").alias("sale_date")).agg(
-        F.count(F.lit(1)).alias("late_records")).withColumn(
-        "batch_id", F.lit(batch_id).cast("long"))
+                       files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Bring daily units per (sku, sale_date) up to date with the feed; returns them and the
+    records set aside because they came more than seven days after the sale.
+
+    A line counts with its highest on-time revision. The table sums the current lines, so a
+    correction moves a line's units even to another product or day."""
+    feed = feed_stream(spark, source, files_per_batch)
+    delay = seconds_between("ingested_at", "sold_at")
+    set_aside(feed.where(delay > LATE_AFTER_SECONDS).select(
+        "line_id", "revision", "sold_at", "ingested_at"),
+        f"{work_dir}/late_records", f"{work_dir}/late_checkpoint")
+    on_time = feed.where(delay <= LATE_AFTER_SECONDS).select(
+        "line_id", "revision", "sku", "category", "sold_at", "units_sold")
+    keep_current(with_validity(current_rows(on_time, ["line_id"], ["revision"])).select(
+        "line_id", "revision", "sku", "sale_date", "units_sold", "quarantine_reason"),
+        f"{work_dir}/counted_lines", f"{work_dir}/checkpoint")
+    lines = current_table(spark, f"{work_dir}/counted_lines", COUNTED_LINES, ["line_id"],
+                          ["revision"])
+    daily = lines.where(F.col("quarantine_reason").isNull()).groupBy("sku", "sale_date").agg(
+        F.sum("units_sold").alias("units"), F.count("*").alias("lines"))
+    return daily, stored(spark, f"{work_dir}/late_records", LATE_RECORDS)
 
 
 def stream_daily_units(spark: SparkSession, tables_dir: str, work_dir: str | None = None
@@ -139,14 +101,15 @@ def stream_daily_units(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """Daily units per product and day from the feed read as a stream, corrections applied
     and records over seven days late set aside; returns the daily table when drained."""
     work = work_dir or job_dir(spark, "stream_daily_units")
-    daily, _ = daily_units_stream(spark, table_glob(tables_dir, "demand_lines"), work)
-    return daily.current().select("sku", "sale_date", "units", "lines")
+    daily, late = daily_units_stream(spark, table_glob(tables_dir, "demand_lines"), work)
+    write_table(late_record_counts(late), f"{work}/late_counts/{uuid.uuid4().hex}")
+    return daily
 
 
-def late_record_counts(late_log: BatchLog) -> DataFrame:
-    """Too-late records per sale date over all batches."""
-    return late_log.read().groupBy("sale_date").agg(
-        F.sum("late_records").cast("long").alias("late_records"))
+def late_record_counts(late: DataFrame) -> DataFrame:
+    """Too-late records per sale date."""
+    return late.groupBy(utc_date("sold_at").alias("sale_date")).agg(
+        F.count("*").alias("late_records"))
 
 
 # Reference SQL: the streamed tables equal these batch results over the whole feed.

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from shelfcast.functions.policy import stock_status
 from shelfcast.session import job_dir
 from shelfcast.sources.tables import STOCK_COUNTS, table_glob
-from shelfcast.streaming.snapshots import BatchLog, SnapshotTable, run_to_end
+from shelfcast.streaming.tables import (append_rows, current_rows, current_table, keep_current,
+                                        set_aside, stored)
 
 CURRENT_STOCK = "store_code string, sku string, on_hand int, counted_at timestamp, count_id long"
 QUARANTINE = ("count_id long, store_code string, sku string, counted_at timestamp, "
-              "on_hand int, count_type string, loaded_at timestamp, batch_id long")
-ALERTS = "store_code string, sku string, current_stock long, status string, alert boolean"
-ALERT_STATE = ALERTS + ", as_of_batch long"
+              "on_hand int, count_type string, loaded_at timestamp")
+ALERTS = ("store_code string, sku string, current_stock long, status string, alert boolean, "
+          "counted_at timestamp, count_id long")
 POLICY = "store_code string, sku string, safety_stock double, reorder_point double"
 KEYS = ["store_code", "sku"]
+NEWEST = ["counted_at", "count_id"]
 
 
 def counts_stream(spark: SparkSession, source: str, files_per_batch: int | None = None
@@ -33,73 +35,46 @@ def counts_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _merge_counts(current: SnapshotTable, quarantine: BatchLog, batch: DataFrame,
-                  batch_id: int) -> DataFrame:
-    """Quarantine counts without on_hand and merge the rest; returns the accepted counts."""
-    quarantine.append(batch_id, batch.where(F.col("on_hand").isNull()).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")))
-    accepted = batch.where(F.col("on_hand").isNotNull()).select(
-        "store_code", "sku", "on_hand", "counted_at", "count_id")
-    if not current.committed(batch_id):
-        # Latest-wins resolution keeps the newest count per pair, so the batch's accepted
-        # counts are the delta as they are.
-        current.commit(batch_id, accepted)
-    return accepted
+def newest_counts(counts: DataFrame) -> DataFrame:
+    """The newest accepted count of every pair in a stream of counts."""
+    accepted = counts.where(F.col("on_hand").isNotNull())
+    return current_rows(accepted.select(*KEYS, "on_hand", *NEWEST), KEYS, NEWEST)
 
 
 def current_stock_stream(spark: SparkSession, source: str, work_dir: str,
-                         files_per_batch: int | None = None, compact_every: int = 20):
-    """Maintain the current-stock table from the counts at ``source`` until drained."""
-    current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK, keys=KEYS,
-                            order=["counted_at", "count_id"], compact_every=compact_every)
-    quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if current.committed(batch_id):
-            return
-        _merge_counts(current, quarantine, batch, batch_id)
-
-    run_to_end(counts_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
-    return current, quarantine
+                         files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Bring the current-stock table in ``work_dir`` up to date with the counts at ``source``;
+    returns it and the counts in quarantine."""
+    counts = counts_stream(spark, source, files_per_batch)
+    set_aside(counts.where(F.col("on_hand").isNull()), f"{work_dir}/quarantine",
+              f"{work_dir}/quarantine_checkpoint")
+    keep_current(newest_counts(counts), f"{work_dir}/current_stock", f"{work_dir}/checkpoint")
+    return (current_table(spark, f"{work_dir}/current_stock", CURRENT_STOCK, KEYS, NEWEST),
+            stored(spark, f"{work_dir}/quarantine", QUARANTINE))
 
 
 def stream_stock_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None
                         ) -> DataFrame:
     """The current-stock table maintained from stock counts read as a stream."""
     work = work_dir or job_dir(spark, "stream_stock_counts")
-    current, _ = current_stock_stream(spark, table_glob(tables_dir, "stock_counts"), work)
-    return current.current()
+    return current_stock_stream(spark, table_glob(tables_dir, "stock_counts"), work)[0]
 
 
 def stock_alerts_stream(spark: SparkSession, source: str, policy: DataFrame, work_dir: str,
-                        files_per_batch: int | None = None):
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep an alert row per (store, sku) pair of ``policy`` that has a current count.
     ``policy`` holds store_code, sku, safety_stock and reorder_point; the first start writes it
     to the work folder, and every micro-batch and restart joins that table."""
-    fixed = BatchLog(spark, f"{work_dir}/policy", POLICY)
-    fixed.append(0, policy)
-    current = SnapshotTable(spark, f"{work_dir}/current_stock", CURRENT_STOCK, keys=KEYS,
-                            order=["counted_at", "count_id"])
-    quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
-    alerts = SnapshotTable(spark, f"{work_dir}/alerts", ALERT_STATE, keys=KEYS,
-                           order=["as_of_batch"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if alerts.committed(batch_id):
-            return
-        batch = batch.persist()
-        accepted = _merge_counts(current, quarantine, batch, batch_id)
-        stock = current.rows_for(batch_id + 1, accepted)
-        fresh = stock.join(fixed.read(), KEYS).select(
-            *KEYS, F.greatest(F.col("on_hand"), F.lit(0)).cast("long").alias("current_stock"),
-            stock_status(F.greatest(F.col("on_hand"), F.lit(0)), "safety_stock",
-                         "reorder_point").alias("status"))
-        fresh = fresh.withColumn("alert", F.col("status").isin("critical", "replenish"))
-        alerts.commit(batch_id, fresh.withColumn("as_of_batch", F.lit(batch_id).cast("long")))
-        batch.unpersist()
-
-    run_to_end(counts_stream(spark, source, files_per_batch), apply, f"{work_dir}/checkpoint")
-    return alerts
+    if stored(spark, f"{work_dir}/policy", POLICY).isEmpty():
+        append_rows(policy.select(*KEYS, "safety_stock", "reorder_point"), f"{work_dir}/policy")
+    fixed = stored(spark, f"{work_dir}/policy", POLICY)
+    on_hand = F.greatest(F.col("on_hand"), F.lit(0))
+    status = stock_status(on_hand, "safety_stock", "reorder_point")
+    alerts = newest_counts(counts_stream(spark, source, files_per_batch)).join(fixed, KEYS).select(
+        *KEYS, on_hand.cast("long").alias("current_stock"), status.alias("status"),
+        status.isin("critical", "replenish").alias("alert"), *NEWEST)
+    keep_current(alerts, f"{work_dir}/alerts", f"{work_dir}/checkpoint")
+    return current_table(spark, f"{work_dir}/alerts", ALERTS, KEYS, NEWEST).drop(*NEWEST)
 
 
 def stream_stock_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None
@@ -110,8 +85,7 @@ def stream_stock_alerts(spark: SparkSession, tables_dir: str, work_dir: str | No
 
     work = work_dir or job_dir(spark, "stream_stock_alerts")
     policy = inventory_policy_store_sku(spark, tables_dir)
-    alerts = stock_alerts_stream(spark, table_glob(tables_dir, "stock_counts"), policy, work)
-    return alerts.current().drop("as_of_batch")
+    return stock_alerts_stream(spark, table_glob(tables_dir, "stock_counts"), policy, work)
 
 
 # Reference SQL: the streamed tables equal these batch results over all counts.
