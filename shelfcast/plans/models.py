@@ -7,6 +7,8 @@ sales absent) is split by position: the first ``int(n * (1 - test_size))`` days
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from shelfcast.plans.features import DAILY_FEATURES, daily_feature_frame_of, fea
 from shelfcast.session import job_dir, shared_dir
 from shelfcast.sources.files import write_csv, write_table
 
+log = logging.getLogger(__name__)
+
 TEST_SIZE = 0.2
 HORIZON = 30
 
@@ -200,6 +204,7 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "random_forest", cache_dir=model_dir(spark))
         used = "random_forest"
     except Exception:  # the forest could not be trained: fall back to per-product ARIMA
+        log.warning("no random forest, using ARIMA per product", exc_info=True)
         preds = fc.arima_backtest(split.select("sku", "date", "units", "is_test"))
         used = "arima"
     scored = ev.forecast_metrics(preds, ["sku"]).select(
