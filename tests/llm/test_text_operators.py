@@ -87,6 +87,12 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) < 0.01 * max(sizes.values())
 
 
+def test_shard_sizes_and_checksums(docs):
+    got = {r.doc_id: (r["size"], r.text_crc32) for r in sharding.shard_records(docs, 3).collect()}
+    whole = [("" if t is None else t).encode() for t in ["no key", *TEXTS]]
+    assert got == {k: (len(t) + 8, zlib.crc32(t)) for k, t in zip([None, *range(len(TEXTS))], whole)}
+
+
 def test_equal_rows_spread_over_shards(spark):
     docs = spark.createDataFrame([(None, None)] * 3000 + [(i, "") for i in range(2000)],
                                  "doc_id long, text string")
@@ -226,6 +232,16 @@ def encoded(texts):
     return [rules.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
 
 
+def test_near_copies_of_very_long_texts(spark):
+    # Made-up words; the second text is the first without its last tenth, the third is unlike both.
+    words = [f"w{i}" for i in range(200_000)]
+    texts = [words, words[:180_000], words[::-1]]
+    docs = spark.createDataFrame([(i + 1, " ".join(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near.near_copies(docs).collect()}
+    assert got == {1: (199_996, 1), 2: (179_996, 1), 3: (199_996, 3)}
+
+
 def test_packing_loses_no_token(docs):
     want = dict(zip([*range(len(TEXTS)), None], encoded([*TEXTS, "no key"])))
     got, filled = {}, {}
