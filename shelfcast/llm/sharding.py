@@ -94,13 +94,15 @@ def shard_records(docs: DataFrame, shards: int, *, text: str = "text", key: str
 
     A record's size is its text's UTF-8 bytes plus 8. Its virtual slot comes from key and
     content, so repeated keys and null keys spread as long as their texts differ, and rows that
-    are equal throughout spread by their number among equals. Null text counts as empty. An empty table
-    gives an empty result.
+    are equal throughout spread by their number among equals. Null text counts as empty. An
+    empty table gives an empty result. Texts are never split: one that is longer than an even
+    share makes its shard that much larger.
 
     ``last_map`` is the slot map of data that is stored already: virtual_slot, shard and version,
     as in the distinct rows of an earlier result. Its next version is then used, so only slots of
-    lost or overfull shards move. Without one, all slots are dealt as version 1. Returns key, size, text_crc32, virtual_slot, shard, slot and the
-    map's version; other input columns are not carried."""
+    lost or overfull shards move. Without one, all slots are dealt as version 1. Returns key,
+    size, text_crc32, virtual_slot, shard, slot and the map's version; other input columns are
+    not carried."""
     body = F.coalesce(F.col(text), F.lit(""))
     records = docs.select(
         F.col(key), (F.octet_length(body) + 8).cast("long").alias("size"),
