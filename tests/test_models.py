@@ -117,6 +117,15 @@ def test_pooled_forest_learns_weekday_effect(spark):
     assert weights["wd"] > weights["noise"]
 
 
+def test_equal_training_rows_are_weighted_not_repeated(spark):
+    rows = [([1.0, 2.0], 3.0), ([1.0, 2.0], 6.0), ([1.0, 2.0], 6.0), ([1.0, 4.0], 7.0)]
+    train = spark.createDataFrame(rows * 50, "features array<double>, label double").repartition(40)
+    got = fc.weighted_rows(train)
+    assert sorted((list(r["fv"]), r["label"], r["weight"]) for r in got.collect()) == [
+        ([1.0, 2.0], 5.0, 150.0), ([1.0, 4.0], 7.0, 50.0)]
+    assert got.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_unknown_model_and_missing_features_fail():
     with pytest.raises(ValueError):
         fc.check_model("prophet")
