@@ -267,7 +267,9 @@ def inventory_recommendations(spark: SparkSession, tables_dir: str, out_dir: str
     recs = recommendations(inventory_policy(spark, tables_dir), ["sku"])
     table = write_table(recs, f"{out}/recommendations")
     written = spark.read.parquet(table)
-    write_csv(written, f"{out}/recommendations_csv", partition_by=["sku"])
+    # Few bytes but a folder per product: rebalancing by size would leave them all to one task.
+    spread = written.repartition(spark.sparkContext.defaultParallelism, "sku")
+    write_csv(spread, f"{out}/recommendations_csv", partition_by=["sku"], rebalance=False)
     return written
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import numpy as np
@@ -72,3 +73,16 @@ def test_arima_job_writes_whether_each_fit_held(spark, scratch):
     rows = models.forecast_arima(spark, data_dir("sf0.001"), scratch + "/arima")
     fits = spark.read.parquet(scratch + "/arima/fits")
     assert fits.count() == rows.select("sku").distinct().count()
+
+
+def test_product_exports_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    figures = ("mean", "sd", "safety_stock", "reorder_point", "eoq", "current_stock")
+    policy = spark.createDataFrame([(f"P{i}", *[float(i)] * 6) for i in range(40)],
+                                   "sku string, " + ", ".join(f"{c} double" for c in figures))
+    monkeypatch.setattr(inventory, "inventory_policy", lambda *_: policy)
+    inventory.inventory_recommendations(spark, "", out_dir=scratch)
+    files = glob.glob(f"{scratch}/recommendations_csv/sku=*/*.csv")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+    export = spark.read.csv(f"{scratch}/recommendations_csv", header=True)
+    assert export.columns == ["metric", "value", "sku"] and export.count() == 240
