@@ -11,6 +11,8 @@ at the forecast day."""
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 N_CHANGEPOINTS = 25
@@ -43,6 +45,30 @@ def _design(days: np.ndarray, t0: float, span: float, cps: np.ndarray):
     return X, penalty
 
 
+def _fitted(train_days: np.ndarray):
+    """What a fit on these days needs besides their values: how to lay out other days (``t0``,
+    ``span``, changepoints), the design matrix and the inverse of the penalised normal matrix."""
+    t0 = float(train_days.min())
+    span = max(float(train_days.max()) - t0, 1.0)
+    n_cp = int(min(N_CHANGEPOINTS, max(len(train_days) - 2, 0)))
+    hist = np.sort((train_days - t0) / span)
+    cps = (np.quantile(hist[: max(int(np.ceil(len(hist) * CHANGEPOINT_RANGE)), 1)],
+                       np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([]))
+    X, penalty = _design(train_days, t0, span, cps)
+    A = X.T @ X + np.diag(penalty * len(train_days))
+    return (t0, span, cps), X, np.linalg.inv(A + 1e-9 * np.eye(len(A)))
+
+
+@lru_cache(maxsize=512)
+def projection(first: int, last: int, horizon: int) -> np.ndarray:
+    """The matrix that turns values of every day from ``first`` to ``last`` (days since epoch) into the
+    point forecast of the ``horizon`` days after. The fit is linear in the values, so all series over
+    the same days share it."""
+    layout, X, inverse = _fitted(np.arange(first, last + 1, dtype=float))
+    ahead, _ = _design(np.arange(last + 1, last + 1 + horizon, dtype=float), *layout)
+    return ahead @ inverse @ X.T
+
+
 def fit_predict(train_days: np.ndarray, train_y: np.ndarray, test_days: np.ndarray):
     """Point forecast, lower and upper 80 % bounds at ``test_days`` (days since epoch)."""
     train_days = np.asarray(train_days, dtype=float)
@@ -53,20 +79,12 @@ def fit_predict(train_days: np.ndarray, train_y: np.ndarray, test_days: np.ndarr
         return zeros, zeros, zeros
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
-    t0 = float(train_days.min())
-    span = max(float(train_days.max()) - t0, 1.0)
-    n_cp = int(min(N_CHANGEPOINTS, max(len(y) - 2, 0)))
-    hist = np.sort((train_days - t0) / span)
-    cps = (np.quantile(hist[: max(int(np.ceil(len(hist) * CHANGEPOINT_RANGE)), 1)],
-                       np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([]))
-    X, penalty = _design(train_days, t0, span, cps)
-    A = X.T @ X + np.diag(penalty * len(y))
-    inverse = np.linalg.inv(A + 1e-9 * np.eye(len(A)))
+    layout, X, inverse = _fitted(train_days)
     beta = inverse @ (X.T @ ys)
     resid = ys - X @ beta
     used = float(np.trace(inverse @ (X.T @ X)))
     sigma = float(np.sqrt(resid @ resid / max(len(y) - used, 1.0)))
-    Xt, _ = _design(test_days, t0, span, cps)
+    Xt, _ = _design(test_days, *layout)
     point = (Xt @ beta) * scale
     spread = inverse @ (X.T @ X) @ inverse
     half = Z80 * sigma * scale * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", Xt, spread, Xt))

@@ -42,14 +42,13 @@ def reconciled_forecasts(spark: SparkSession, tables_dir: str, horizon: int = 30
     area = projected(daily.groupBy("sku", "area", "date").agg(F.sum("units").alias("units")),
                      ["sku", "area"], last, horizon)
     store = (smoothed_sales(daily, ["sku", "area", "store_code"], F.lit(last))
-             .select("sku", "area", "store_code", F.col("daily_forecast").alias("base_forecast"),
-                     F.explode(F.sequence(F.lit(last + dt.timedelta(1)),
-                                          F.lit(last + dt.timedelta(horizon)))).alias("date")))
+             .select("sku", "area", "store_code",
+                     F.array_repeat("daily_forecast", horizon).alias("base")))
     base = None
     for level, part in (("total", total), ("area", area), ("store", store)):
         part = part.withColumn("level", F.lit(level))
         base = part if base is None else base.unionByName(part, allowMissingColumns=True)
-    return reconciled(base.select("sku", "date", "level", "area", "store_code", "base_forecast"), "sku")
+    return reconciled(base.select("sku", "level", "area", "store_code", "base"), "sku", last)
 
 
 def product_days(spark: SparkSession, tables_dir: str, min_lines: int = 60) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 import numpy as np
 import pytest
 
 from shelfcast.operators.elasticity import leaned_on_group, price_slopes
-from shelfcast.operators.hierarchy import nearest_sums
+from shelfcast.operators.hierarchy import nearest_sums, projected
+from shelfcast.operators.models import additive
 from shelfcast.operators.seasons import split_seasons
 from shelfcast.operators.segments import level_starts
 from shelfcast.plans.outlook import demand_level_shifts, reconciled_forecasts, seasonal_split
@@ -60,6 +62,26 @@ def test_forecasts_add_up(spark, dataset):
                        levels["area"].set_index([*key, "area"])["forecast"].sort_index())
 
 
+def test_series_over_the_same_days_share_one_fit(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    last, days = dt.date(2024, 3, 31), 200
+    sold = {f"p{k}": draw.poisson(3 + k, days) for k in range(6)}
+    rows = [(sku, last - dt.timedelta(days - 1 - i), int(v))
+            for sku, values in sold.items() for i, v in enumerate(values) if v or i == 0]
+    got = projected(spark.createDataFrame(rows, "sku string, date date, units long"), ["sku"], last)
+    end = (last - dt.date(1970, 1, 1)).days
+    known = np.arange(end - days + 1, end + 1)
+    for r in got.collect():
+        point, _, _ = additive.fit_predict(known, sold[r["sku"]], end + np.arange(1, 31))
+        assert r["base"] == pytest.approx(np.maximum(point, 0), abs=1e-6)
+    additive.projection.cache_clear()
+    fits = []
+    monkeypatch.setattr(additive, "_fitted", lambda d, fit=additive._fitted: fits.append(1) or fit(d))
+    for values in sold.values():
+        additive.projection(int(known[0]), end, 30) @ values
+    assert len(fits) == 1
+
+
 def every_cut(values):
     """Least (cost, segments, last starts) over all cuts."""
     n = len(values)
