@@ -20,6 +20,9 @@ from shelfcast.sources.tables import read_table
 
 FEED_NUMBERS = ("units_sold", "unit_price", "discount_pct")
 
+# Rows per task of the quality report, which bounds the keys that a task holds.
+QUALITY_TASK_ROWS = 500_000
+
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales feed read from Parquet with its declared schema, every row unchanged."""
@@ -78,14 +81,18 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily data-quality figures of the feed by UTC sale date: rows, repeated rows, lines,
     corrected lines, rows without sku or units, returns and records delivered more than a
     day after the sale. Rows equal in (line_id, revision) are copies, so distinct rows are
-    counted as distinct (line_id, revision) pairs: three aggregates, each combined
-    map-side, instead of a distinct over every column."""
-    feed = read_table(spark, tables_dir, "demand_lines").select(
+    counted as distinct (line_id, revision) pairs instead of over every column.
+
+    Nearly every row has its own pair, so combining before the shuffle would only fill memory.
+    Rows are dealt by line once, over more tasks the more rows there are."""
+    feed = read_table(spark, tables_dir, "demand_lines")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-feed.count() // QUALITY_TASK_ROWS))
+    feed = feed.select(
         utc_date("sold_at").alias("sale_date"), "line_id", "revision",
         (F.col("sku").isNull() | (trim_ws("sku") == "")).alias("_no_sku"),
         F.col("units_sold").isNull().alias("_no_units"),
         (F.col("units_sold") < 0).alias("_neg"),
-        (seconds_between("ingested_at", "sold_at") > 86_400).alias("_late"))
+        (seconds_between("ingested_at", "sold_at") > 86_400).alias("_late")).repartition(tasks, "line_id")
     per_version = feed.groupBy("sale_date", "line_id", "revision").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("_no_sku").alias("no_sku"), F.count_if("_no_units").alias("no_units"),

@@ -4,9 +4,12 @@ in the JVM (no Python evaluation), and scans of the feed read only the columns a
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shelfcast.operators.sequences import sequence_features
+from shelfcast.plans import feed
 from tests.conftest import data_dir
 from tests.test_reference_sql import jobs_with_sql
 
@@ -36,3 +39,14 @@ def test_blocks_number_rows_once(spark):
     rows = spark.range(100).selectExpr("'a' as sku", "timestamp_seconds(id * 900) as at", "id as units")
     plan = _plan(sequence_features(rows, ["sku"], ["at"], "units", block_rows=10))
     assert plan.split("Initial Plan")[-1].count("row_number()") == 1
+
+
+def test_quality_report_uses_more_tasks_for_more_rows(spark, monkeypatch):
+    tables = data_dir("sf0.001")
+    before = feed.feed_quality_report(spark, tables)
+    rows = feed.scan_parquet(spark, tables).count()
+    monkeypatch.setattr(feed, "QUALITY_TASK_ROWS", 50)
+    got = feed.feed_quality_report(spark, tables)
+    dealt = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", _plan(got))
+    assert [(re.sub(r"#\d+L?", "", by), int(n)) for by, n in dealt] == [("line_id", -(-rows // 50))]
+    assert sorted(got.collect()) == sorted(before.collect())
