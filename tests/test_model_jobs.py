@@ -74,6 +74,8 @@ def test_insights_add_up_with_the_sales_figures(spark, tables):
     sales = sales_kpis(spark, tables).select("sku", "total_units")
     assert got.select("sku", "total_units").exceptAll(sales).isEmpty()
     assert got.count() == sales.count()
+    # The feed is read once; what is returned rests on the stored daily rows.
+    assert not any("demand_lines" in f for f in got.inputFiles())
 
 
 def test_forecast_job_writes_what_it_returns(spark, tables, scratch):
