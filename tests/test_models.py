@@ -126,6 +126,14 @@ def test_equal_training_rows_are_weighted_not_repeated(spark):
     assert got.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_few_training_rows_are_not_spread_over_all_cores(spark):
+    rows = [([float(i)], float(i)) for i in range(20)]
+    train = spark.createDataFrame(rows * 3, "features array<double>, label double").repartition(8)
+    for rows_per_task, parts in ((100, 1), (10, 2), (1, min(20, spark.sparkContext.defaultParallelism))):
+        got = fc.weighted_rows(train, rows_per_task)
+        assert got.rdd.getNumPartitions() == parts and got.count() == 20
+
+
 def test_unknown_model_and_missing_features_fail():
     with pytest.raises(ValueError):
         fc.check_model("prophet")
