@@ -48,6 +48,7 @@ def test_importances_of_both_models_are_ranked_shares(spark, tables):
 def test_comparison_marks_the_lowest_error_of_each_product(spark, tables):
     got = models.model_comparison(spark, tables)
     assert got.columns == ["sku", "model", "n_test", "mae", "rmse", "mape", "best"]
+    assert not any("demand_lines" in f for f in got.inputFiles())  # read once, not per model
     products = {}
     for r in got.collect():
         products.setdefault(r["sku"], []).append(r)
