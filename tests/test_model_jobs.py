@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,19 @@ def test_importances_of_both_models_are_ranked_shares(spark, tables):
         assert shares == sorted(shares, reverse=True) and 0 < sum(shares) <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("job", [models.feature_importance, models.model_comparison])
+def test_both_tree_models_train_at_the_same_time(spark, tables, monkeypatch, job):
+    together, fit = threading.Barrier(2, timeout=60), fc.fit_or_reuse
+
+    def fit_together(*args):
+        together.wait()  # fails unless the other model is trained meanwhile
+        return fit(*args)
+
+    monkeypatch.setattr(fc, "fit_or_reuse", fit_together)
+    assert {r["model"] for r in job(spark, tables).select("model").collect()} >= {
+        "random_forest", "boosted_trees"}
+
+
 def test_comparison_marks_the_lowest_error_of_each_product(spark, tables):
     got = models.model_comparison(spark, tables)
     assert got.columns == ["sku", "model", "n_test", "mae", "rmse", "mape", "best"]
